@@ -93,11 +93,13 @@ def unique_insert(
     ``order`` is inserted. An empty batch inserts nothing.
     """
     keys = _as_list(key)
-    fresh = batch
-    if stored is not None:
-        stored_keys = stored.select(*keys).distinct()
-        fresh = batch.join(stored_keys, null_safe_condition(batch, stored_keys, keys), "left_anti")
-    return first_per_key(fresh, keys, order)
+    # Collapse the batch to one row per key first: the grouped aggregate combines on the map
+    # side, so a hot key reaches the anti join as a single row.
+    firsts = first_per_key(batch, keys, order)
+    if stored is None:
+        return firsts
+    stored_keys = stored.select(*keys).distinct()
+    return firsts.join(stored_keys, null_safe_condition(firsts, stored_keys, keys), "left_anti")
 
 
 def unseen(

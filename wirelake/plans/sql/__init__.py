@@ -1,4 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests."""
+"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests.
+
+A file may include another one with a ``@name@`` placeholder, filled by :func:`reference_sql`.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,9 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
-    """Text of the reference SQL file ``name``.sql in this folder."""
-    return (_HERE / f"{name}.sql").read_text()
+def reference_sql(name: str, **parts: str) -> str:
+    """Text of ``name``.sql with each ``@part@`` replaced by the named reference SQL."""
+    text = (_HERE / f"{name}.sql").read_text()
+    for placeholder, other in parts.items():
+        text = text.replace(f"@{placeholder}@", reference_sql(other))
+    return text
