@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dataset_name(root: str) -> str:
-    return "air_" + re.sub(r"[^0-9a-zA-Z]", "_", root.rsplit("/", 1)[-1])
+    """Catalog database name for the warehouse under ``root`` (one per root folder)."""
+    return "air_" + hashlib.sha1(root.encode()).hexdigest()[:16]
 
 
 def reading_rejects(replies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ keyed by ``(request_id, pos)``, conformed to the warehouse schema and appended.
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,7 +182,8 @@ def geo_rejects(replies: DataFrame, index: int = 0, country: str | None = None)
 
 
 def _dataset_name(root: str) -> str:
-    return "weather_" + re.sub(r"[^0-9a-zA-Z]", "_", root.rsplit("/", 1)[-1])
+    """Catalog database name for the warehouse under ``root`` (one per root folder)."""
+    return "weather_" + hashlib.sha1(root.encode()).hexdigest()[:16]
 
 
 def load_weather(replies: DataFrame, root: str) -> dict[str, DataFrame]:
