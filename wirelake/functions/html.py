@@ -201,7 +201,8 @@ def extract(html: Column, chains: dict[str, list[Step]]) -> Column:
     """Struct with one array of matches per named chain, from one parse of each page.
 
     Each match carries ``path`` (its index at every step), ``text`` (all descendant text),
-    ``href`` and ``child_texts`` (text of each direct child element). Null html gives null.
+    ``href`` and ``child_texts`` (text of each direct child element). Null html gives
+    null arrays.
     """
     names = list(chains)
     return_type = ", ".join(f"`{n}` {MATCH_TYPE}" for n in names)
