@@ -24,14 +24,19 @@ def landed_stream(
     folder: str,
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
+    schema=None,
+    recursive: bool = False,
 ) -> DataFrame:
     """A stream of the Parquet files landing in ``folder`` whose names match ``file_glob``.
 
-    The schema is taken from the files already there; ``files_per_batch`` bounds how many new
-    files one micro-batch reads.
+    Without ``schema`` it is taken from the files already there. ``files_per_batch`` bounds
+    how many new files one micro-batch reads; ``recursive`` also reads files in sub-folders.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
