@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOID_TAGS = frozenset(
@@ -223,6 +223,24 @@ def extract(html: Column, chains: dict[str, list[Step]]) -> Column:
     return run(html)
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over at least the cluster's default parallelism before parsing them.
+
+    HTML parsing is the heaviest step of a page job. A small table can arrive as a single
+    Parquet row group, i.e. one task; it is then redistributed. Inputs already split into
+    enough partitions are left as they are (no shuffle).
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target)
+    return pages
+
+
+def first_match(matches: Column, level: int, index: Column) -> Column:
+    """The first match whose path index at ``level`` (0-based) equals ``index``, or null."""
+    return F.try_element_at(F.filter(matches, lambda m: m["path"][level] == index), F.lit(1))
+
+
 def strip_newlines_tabs(text: Column) -> Column:
     """Delete (not replace) every newline and tab character."""
     return F.translate(text, "\n\t", "")

@@ -76,13 +76,14 @@ def statement_grid_for(pages: DataFrame) -> DataFrame:
     return grid(last_values(c.statement_long(c.statement_rows(pages))))
 
 
-def export_status(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per request: number of records its dataset yields, and ok/rejected with a reason."""
-    chosen = chosen_pages(requests, pages.select("page_id", "ticker", "dataset", "fetched_at"))
-    picked = pages.join(chosen.select("page_id").where(F.col("page_id").isNotNull()).distinct(), "page_id", "left_semi")
-    periods = statement_grid_for(picked).groupBy("page_id").agg(F.countDistinct("period").alias("n_stmt"))
-    comps = c.competitors(picked).groupBy("page_id").agg(F.count("*").alias("n_comps"))
-    keys = c.key_values(picked).groupBy("page_id").agg(F.lit(1).cast("bigint").alias("n_keys"))
+def export_status(chosen: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Per request: number of records its dataset yields, and ok/rejected with a reason.
+
+    ``chosen`` is :func:`chosen_pages`; ``extracted`` the chosen pages' extraction.
+    """
+    periods = statement_grid_for(extracted).groupBy("page_id").agg(F.countDistinct("period").alias("n_stmt"))
+    comps = c.competitors(extracted).groupBy("page_id").agg(F.count("*").alias("n_comps"))
+    keys = c.key_values(extracted).groupBy("page_id").agg(F.lit(1).cast("bigint").alias("n_keys"))
     joined = chosen.join(periods, "page_id", "left").join(comps, "page_id", "left").join(keys, "page_id", "left")
     records = (
         F.when(F.col("dataset") == "comps", F.coalesce("n_comps", F.lit(0)))
@@ -105,19 +106,23 @@ def export_json(
 
     Statement grids go under ``root/statements``, competitor rows under ``root/comps`` and
     key-data pairs under ``root/key_data``, each partitioned by dataset and ticker. Written
-    partitions are replaced; others are left alone. Returns the per-request status.
+    partitions are replaced; others are left alone. The chosen pages are parsed once and the
+    extraction is checkpointed, so the status and all three exports reuse it. Returns the
+    per-request status.
     """
-    status = export_status(requests, pages).checkpoint()
+    chosen = chosen_pages(requests, pages.select("page_id", "ticker", "dataset", "fetched_at"))
+    ids = chosen.select("page_id").where(F.col("page_id").isNotNull()).distinct()
+    extracted = c.extract_pages(pages.join(ids, "page_id", "left_semi")).checkpoint()
+    status = export_status(chosen, extracted).checkpoint()
     ok = status.where(F.col("status") == "ok").select("ticker", "dataset", "page_id")
-    picked = pages.join(ok.select("page_id").distinct(), "page_id", "left_semi")
     writes = {
-        "statements": statement_grid_for(picked).drop("ticker", "dataset").join(
+        "statements": statement_grid_for(extracted).drop("ticker", "dataset").join(
             ok.where(F.col("dataset").startswith("fin_")), "page_id"
         ).select("item", "period", "value", "dataset", "ticker"),
-        "comps": c.competitors(picked).drop("ticker").join(ok.where(F.col("dataset") == "comps"), "page_id").select(
+        "comps": c.competitors(extracted).drop("ticker").join(ok.where(F.col("dataset") == "comps"), "page_id").select(
             "pos", "name", "chg", "market_cap", "dataset", "ticker"
         ),
-        "key_data": c.key_values(picked).drop("ticker").join(ok.where(F.col("dataset") == "key_data"), "page_id").select(
+        "key_data": c.key_values(extracted).drop("ticker").join(ok.where(F.col("dataset") == "key_data"), "page_id").select(
             "pos", "label", "value", "dataset", "ticker"
         ),
     }

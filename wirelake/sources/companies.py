@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.functions.html import Step, extract, lines
+from wirelake.functions.html import Step, extract, first_match, lines, spread
 
 BASE_URL = "https://www.tickerdesk.test/investing/stock/"
 
@@ -70,31 +70,50 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
 
 
+ALL_CHAINS = {**STATEMENT_CHAINS, **KEY_VALUE_CHAINS, "competitors": COMPETITOR_ROWS}
+
+
+def extract_pages(pages: DataFrame, chains: dict | None = None) -> DataFrame:
+    """Usable company pages with selector chains extracted in one parse (column ``x``).
+
+    By default every chain of every dataset is extracted, so the result can be materialised
+    once and reused by all datasets.
+    """
+    chains = chains or ALL_CHAINS
+    usable = spread(usable_pages(pages).select("page_id", "ticker", "dataset", "fetched_at", "html"))
+    return usable.select("page_id", "ticker", "dataset", "fetched_at", extract(F.col("html"), chains).alias("x"))
+
+
+def _extracted(pages: DataFrame, chains: dict) -> DataFrame:
+    if "x" in pages.columns:
+        return pages
+    return extract_pages(pages, {k: ALL_CHAINS[k] for k in chains})
+
+
 def key_values(pages: DataFrame) -> DataFrame:
-    """Label/value pairs of every key-data list item of overview pages, in document order."""
-    overview = usable_pages(pages).where(F.col("dataset") == "overview")
-    x = overview.select("page_id", "ticker", "fetched_at", extract(F.col("html"), KEY_VALUE_CHAINS).alias("x"))
-    items = x.select("page_id", "ticker", "fetched_at", F.inline("x.items")).select(
-        "page_id", "ticker", "fetched_at", F.element_at("path", 1).alias("pos")
-    )
+    """Label/value pairs of every key-data list item of overview pages, in document order.
 
-    def side(name: str, alias: str) -> DataFrame:
-        return x.select("page_id", F.inline(f"x.{name}")).select(
-            "page_id", F.element_at("path", 1).alias("pos"), F.col("text").alias(alias)
+    ``pages`` is a page table or the output of :func:`extract_pages`.
+    """
+    x = _extracted(pages.where(F.col("dataset") == "overview"), KEY_VALUE_CHAINS)
+
+    def item(it: Column) -> Column:
+        pos = it["path"][0]
+        return F.struct(
+            pos.alias("pos"),
+            first_match(F.col("x.labels"), 0, pos)["text"].alias("label"),
+            first_match(F.col("x.values"), 0, pos)["text"].alias("value"),
         )
 
-    return (
-        items.join(side("labels", "label"), ["page_id", "pos"], "left")
-        .join(side("values", "value"), ["page_id", "pos"], "left")
-        .select("page_id", "ticker", "fetched_at", F.col("pos").cast("int").alias("pos"), "label", "value")
+    return x.select("page_id", "ticker", "fetched_at", F.inline(F.transform("x.items", item))).select(
+        "page_id", "ticker", "fetched_at", F.col("pos").cast("int").alias("pos"), "label", "value"
     )
 
 
 def competitor_rows(pages: DataFrame) -> DataFrame:
     """Body rows of the competitors table with their text lines; ``accepted`` when exactly three."""
-    overview = usable_pages(pages).where(F.col("dataset") == "overview")
-    x = overview.select("page_id", "ticker", "fetched_at", extract(F.col("html"), {"rows": COMPETITOR_ROWS}).alias("x"))
-    rows = x.select("page_id", "ticker", "fetched_at", F.inline("x.rows")).select(
+    x = _extracted(pages.where(F.col("dataset") == "overview"), {"competitors": COMPETITOR_ROWS})
+    rows = x.select("page_id", "ticker", "fetched_at", F.inline("x.competitors")).select(
         "page_id", "ticker", "fetched_at", F.element_at("path", -1).cast("int").alias("pos"), lines(F.col("text")).alias("l")
     )
     return rows.withColumn("accepted", F.size("l") == 3)
@@ -110,34 +129,31 @@ def competitors(pages: DataFrame) -> DataFrame:
 
 
 def statement_rows(pages: DataFrame) -> DataFrame:
-    """Statement table rows unpivoted to (item, period, value), with rejected rows flagged.
+    """Statement table rows with their table's periods, rejected rows flagged.
 
     A header's lines are the item label, a skipped line and the periods; a row's lines are
     the item, a skipped line and the values. Rows whose value count differs from the period
-    count are rejected (``accepted`` false, no period rows).
+    count are rejected (``accepted`` false). Each row finds its table's header inside the
+    page's own record, so no join is needed.
     """
-    stmt = usable_pages(pages).where(F.col("dataset").startswith("fin_"))
-    x = stmt.select("page_id", "ticker", "dataset", "fetched_at", extract(F.col("html"), STATEMENT_CHAINS).alias("x"))
-    heads = x.select("page_id", F.inline("x.heads")).select(
-        "page_id", F.element_at("path", 2).alias("table"), F.slice(lines(F.col("text")), 3, 1_000_000).alias("periods")
-    )
-    rows = x.select("page_id", "ticker", "dataset", "fetched_at", F.inline("x.rows")).select(
-        "page_id",
-        "ticker",
-        "dataset",
-        "fetched_at",
-        F.element_at("path", 2).alias("table"),
-        F.element_at("path", -1).cast("int").alias("pos"),
-        lines(F.col("text")).alias("l"),
-    )
-    joined = rows.join(heads, ["page_id", "table"], "left")
+    x = _extracted(pages.where(F.col("dataset").startswith("fin_")), STATEMENT_CHAINS)
+
+    def row(r: Column) -> Column:
+        head = first_match(F.col("x.heads"), 1, r["path"][1])
+        return F.struct(
+            r["path"][3].alias("pos"),
+            lines(r["text"]).alias("l"),
+            F.slice(lines(head["text"]), 3, 1_000_000).alias("periods"),
+        )
+
+    rows = x.select("page_id", "ticker", "dataset", "fetched_at", F.inline(F.transform("x.rows", row)))
     values = F.slice(F.col("l"), 3, 1_000_000)
-    return joined.select(
+    return rows.select(
         "page_id",
         "ticker",
         "dataset",
         "fetched_at",
-        "pos",
+        F.col("pos").cast("int").alias("pos"),
         F.col("l")[0].alias("item"),
         "periods",
         values.alias("values"),

@@ -22,7 +22,7 @@ GEO_SCHEMA = (
 )
 
 _OBSERVATION = (
-    "dt: BIGINT, dt_txt: STRING, visibility: BIGINT, timezone: BIGINT, "
+    "dt: STRING, dt_txt: STRING, visibility: STRING, timezone: BIGINT, "
     "main: STRUCT<temp: DOUBLE, feels_like: DOUBLE, temp_min: DOUBLE, temp_max: DOUBLE, pressure: DOUBLE, "
     "humidity: DOUBLE, sea_level: DOUBLE, grnd_level: DOUBLE>, "
     "weather: ARRAY<STRUCT<main: STRING, description: STRING, icon: STRING>>, "
@@ -56,10 +56,11 @@ def _present(v: Column, member: str) -> Column:
     return m.isNotNull() & ~F.is_variant_null(m)
 
 
-def has_all(v: Column, members: tuple[str, ...]) -> Column:
+def has_all(obs: Column, members: tuple[str, ...]) -> Column:
+    """True when the parsed observation holds every member (absent or JSON null count as missing)."""
     cond = F.lit(True)
     for m in members:
-        cond = cond & _present(v, m)
+        cond = cond & obs.getField(m).isNotNull()
     return cond
 
 
@@ -170,7 +171,7 @@ def conditions(o: str) -> Column:
 def _common(o: str) -> list[Column]:
     wind = F.col(f"{o}.wind")
     return [
-        F.col(f"{o}.visibility").alias("visibility_metres"),
+        F.col(f"{o}.visibility").try_cast("bigint").alias("visibility_metres"),
         F.struct(
             wind.getField("speed").alias("speed_m_s"), wind.getField("deg").alias("deg"), wind.getField("gust").alias("gust_m_s")
         ).alias("wind"),
@@ -183,20 +184,21 @@ def _common(o: str) -> list[Column]:
 def current_records(replies: DataFrame) -> DataFrame:
     """One nested record per complete current-weather reply."""
     p = _parsed(replies.where(F.col("endpoint") == "weather"))
-    p = p.where(F.ltrim("body").startswith("{") & has_all(F.col("v"), CURRENT_REQUIRED))
+    p = p.where(F.ltrim("body").startswith("{"))
     o = p.select("request_id", "fetched_at", F.from_json("body", CURRENT_SCHEMA).alias("o"))
+    o = o.where(has_all(F.col("o"), CURRENT_REQUIRED))
     return o.select(
         "request_id",
         "fetched_at",
         F.struct(*_measures("o")).alias("main"),
-        F.col("o.visibility").alias("visibility_metres"),
+        F.col("o.visibility").try_cast("bigint").alias("visibility_metres"),
         conditions("o").alias("weather"),
         *_common("o")[1:],
         F.col("o.sys.country").alias("country"),
         epoch_seconds_ntz(F.col("o.sys.sunrise")).alias("sunrise"),
         epoch_seconds_ntz(F.col("o.sys.sunset")).alias("sunset"),
         F.col("o.coord").alias("coord"),
-        epoch_seconds_ntz(F.col("o.dt")).alias("date"),
+        epoch_seconds_ntz(F.col("o.dt").try_cast("bigint")).alias("date"),
         F.col("o.timezone").alias("timezone_shift_s"),
     )
 
@@ -205,16 +207,10 @@ def forecast_steps(replies: DataFrame) -> DataFrame:
     """One row per complete forecast step with its envelope fallbacks resolved."""
     p = _parsed(replies.where(F.col("endpoint") == "forecast"))
     p = p.where(F.try_variant_get(F.col("v"), "$.list", "array<variant>").isNotNull())
-    steps = p.select(
-        "request_id",
-        "fetched_at",
-        F.from_json("body", FORECAST_SCHEMA).getField("city").alias("city"),
-        F.posexplode(F.try_variant_get(F.col("v"), "$.list", "array<variant>")).alias("pos", "sv"),
-        F.from_json("body", FORECAST_SCHEMA).getField("list").alias("steps"),
-    )
-    steps = steps.where(has_all(F.col("sv"), FORECAST_REQUIRED)).select(
-        "request_id", "fetched_at", "pos", "city", F.col("steps")[F.col("pos")].alias("o")
-    )
+    parsed = p.select("request_id", "fetched_at", F.from_json("body", FORECAST_SCHEMA).alias("f"))
+    steps = parsed.select(
+        "request_id", "fetched_at", F.col("f.city").alias("city"), F.posexplode("f.list").alias("pos", "o")
+    ).where(has_all(F.col("o"), FORECAST_REQUIRED))
     sys = F.col("o.sys")
     city = F.col("city")
     return steps.select(
@@ -229,7 +225,7 @@ def forecast_steps(replies: DataFrame) -> DataFrame:
         F.coalesce(sys.getField("timezone"), F.col("o.timezone"), city.getField("timezone")).alias("timezone_shift_s"),
         epoch_seconds_ntz(F.coalesce(sys.getField("sunrise"), city.getField("sunrise"))).alias("sunrise"),
         epoch_seconds_ntz(F.coalesce(sys.getField("sunset"), city.getField("sunset"))).alias("sunset"),
-        epoch_seconds_ntz(F.col("o.dt")).alias("measured"),
+        epoch_seconds_ntz(F.col("o.dt").try_cast("bigint")).alias("measured"),
         F.try_to_timestamp(F.col("o.dt_txt"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("forecasted"),
         conditions("o").alias("weather"),
     )
