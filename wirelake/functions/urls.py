@@ -26,17 +26,15 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_replace(a, r":\d*$", ""))
 
 
-def title_case_runs(text: Column) -> Column:
-    """Upper-case the first letter of every run of letters and lower-case all other letters."""
-    chars = F.split(F.lower(text), "")
-    letter = r"^\p{L}$"
+def title_case_runs(label: Column) -> Column:
+    """Upper-case the first letter of every run of letters and lower-case all other letters.
 
-    def pick(c: Column, i: Column) -> Column:
-        prev = F.when(i > 0, F.element_at(chars, i))
-        starts_run = c.rlike(letter) & (prev.isNull() | ~prev.rlike(letter))
-        return F.when(starts_run, F.upper(c)).otherwise(c)
-
-    return F.when(text.isNotNull(), F.array_join(F.transform(chars, pick), ""))
+    Meant for host labels (letters, digits, hyphens; never spaces): a space is put before
+    every letter that follows a non-letter, ``initcap`` capitalises each word, and the
+    inserted spaces are removed again.
+    """
+    spaced = F.regexp_replace(F.lower(label), r"(?<=[^\p{L}])(?=\p{L})", " ")
+    return F.regexp_replace(F.initcap(spaced), " ", "")
 
 
 def publisher_name(url: Column, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> Column:

@@ -55,7 +55,7 @@ def _dataset_name(root: str) -> str:
 
 def reading_rejects(replies: DataFrame) -> DataFrame:
     """City replies that give no readings, with their reason."""
-    city = replies.where(F.col("endpoint") == "city").dropDuplicates(["request_id"])
+    city = replies.where(F.col("endpoint") == "city").distinct()
     return (
         city.withColumn("reason", air.reading_reason(city))
         .where(F.col("reason").isNotNull())

@@ -61,7 +61,7 @@ def quarantine(replies: DataFrame, good_path: str, rejects_path: str) -> DataFra
     written outputs. A bad reply never fails the job.
     """
     spark = replies.sparkSession
-    distinct = replies.dropDuplicates(["request_id"])
+    distinct = replies.distinct()
     tagged = distinct.withColumn("reason", m.reply_reason(distinct))
     tagged.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(good_path)
     tagged.where(F.col("reason").isNotNull()).select(

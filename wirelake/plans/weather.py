@@ -163,7 +163,7 @@ def link_replies(replies: DataFrame, index: int = 0, country: str | None = None)
     )
     obs = replies.where(F.col("endpoint").isin("weather", "forecast")).select(
         "request_id", "endpoint", F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"), "fetched_at"
-    ).dropDuplicates(["request_id"])
+    ).distinct()
     window_end = F.col("geo_at") + F.expr(f"INTERVAL {LINK_WINDOW_MINUTES} MINUTES")
     cond = (
         (obs["o_lat"] == chosen["lat"])
@@ -176,7 +176,7 @@ def link_replies(replies: DataFrame, index: int = 0, country: str | None = None)
 
 def geo_rejects(replies: DataFrame, index: int = 0, country: str | None = None) -> DataFrame:
     """Geocoding requests without a chosen candidate: their city cannot be located."""
-    geo = replies.where(F.col("endpoint") == "geo").select("request_id", "query", "fetched_at", "status").dropDuplicates(["request_id"])
+    geo = replies.where(F.col("endpoint") == "geo").select("request_id", "query", "fetched_at", "status").distinct()
     chosen = w.pick_candidates(replies, index, country).select("request_id")
     return geo.join(chosen, "request_id", "left_anti").withColumn("reason", F.lit("no_coordinates"))
 

@@ -16,14 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def distinct_replies(replies: DataFrame, key: str = "request_id") -> DataFrame:
-    """Keep one row per reply id.
+def distinct_replies(replies: DataFrame) -> DataFrame:
+    """Keep one row per reply.
 
-    Copies of a reply are identical, so any copy may stand for it. Apply row filters before
-    this step: they cannot be pushed below the de-duplication, and filtering first shrinks
-    the shuffle. Columns the caller never uses are pruned from the shuffle by Catalyst.
+    The landed tables promise that rows sharing a request id are exact copies, so a distinct
+    over the columns a job needs keeps one row per reply. It plans as a hash aggregate that
+    collapses copies on the map side (no sort of reply bodies). Select the needed columns and
+    apply row filters first: that shrinks the shuffle to what the job reads.
     """
-    return replies.dropDuplicates([key])
+    return replies.distinct()
 
 
 def json_object_body(body: Column) -> Column:
