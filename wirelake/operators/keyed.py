@@ -36,21 +36,21 @@ def last_per_key(
     """One row per non-null key holding every column of its last row by ``order``.
 
     Rows whose key is null never conflict: all are kept, with exact re-deliveries of the
-    same row (equal ``identity`` columns, by default ``order``) counted once.
+    same row (equal ``identity`` columns, by default ``order``) counted once. Both cases are
+    one grouped aggregate -- null-key rows are grouped by their identity instead -- so the
+    input is read once.
     """
     keys = _as_list(key)
     cols = rows.columns
-    has_key = F.lit(True)
+    key_is_null = F.lit(False)
     for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    latest = (
-        rows.where(has_key)
-        .groupBy(*keys)
+        key_is_null = key_is_null | F.col(k).isNull()
+    null_identity = F.when(key_is_null, F.struct(*(identity or order)))
+    return (
+        rows.groupBy(*keys, null_identity.alias("_null_identity"))
         .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
         .select("_row.*")
     )
-    unkeyed = rows.where(~has_key).dropDuplicates(list(identity or order))
-    return latest.unionByName(unkeyed)
 
 
 def first_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -44,15 +44,20 @@ def admit_in_reply_order(
     reply_key: str = "request_id",
     stored: DataFrame | None = None,
     date: str = "date",
+    reply_maxima: DataFrame | None = None,
 ) -> DataFrame:
     """Rows admitted when replies are applied one by one in ``reply_order``.
 
     ``stored`` (optional) is the table already loaded; its latest date per series is the
     starting mark. Each (series, date) is admitted at most once, from the first reply that
-    brought it.
+    brought it. ``reply_maxima`` (optional) gives each reply's latest date per series
+    (columns: series, reply key, reply order, ``_reply_max``); callers that can read it
+    straight off the parsed replies avoid deriving it from the exploded rows.
     """
     series = list(series)
-    per_reply = rows.groupBy(*series, reply_key, *reply_order).agg(F.max(date).alias("_reply_max"))
+    if reply_maxima is None:
+        reply_maxima = rows.groupBy(*series, reply_key, *reply_order).agg(F.max(date).alias("_reply_max"))
+    per_reply = reply_maxima.groupBy(*series, reply_key, *reply_order).agg(F.max("_reply_max").alias("_reply_max"))
     w = Window.partitionBy(*series).orderBy(*reply_order, reply_key).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -77,7 +77,8 @@ def load_prices(replies: DataFrame, store_path: str) -> DataFrame:
     spark = replies.sparkSession
     stored = _read_or_none(spark, store_path)
     rows = m.daily_prices(replies)
-    admitted = admit_in_reply_order(rows, ["ticker"], REPLY_ORDER, stored=stored)
+    maxima = m.price_reply_maxima(replies)
+    admitted = admit_in_reply_order(rows, ["ticker"], REPLY_ORDER, stored=stored, reply_maxima=maxima)
     admitted.select(*PRICE_COLUMNS).write.mode("append").parquet(store_path)
     return spark.read.parquet(store_path)
 
@@ -87,7 +88,8 @@ def load_rates(replies: DataFrame, store_root: str) -> dict[str, DataFrame]:
     spark = replies.sparkSession
     stored = _read_or_none(spark, f"{store_root}/all")
     rows = m.percent_series(replies)
-    admitted = admit_in_reply_order(rows, ["series"], REPLY_ORDER, stored=stored)
+    maxima = m.rate_reply_maxima(replies)
+    admitted = admit_in_reply_order(rows, ["series"], REPLY_ORDER, stored=stored, reply_maxima=maxima)
     admitted = first_per_key(admitted, ["series", "date"], ["fetched_at", "request_id", "pos"])
     admitted = admitted.select("series", "date", "value").checkpoint()
     admitted.write.mode("append").parquet(f"{store_root}/all")

@@ -140,6 +140,42 @@ def daily_prices(replies: DataFrame) -> DataFrame:
     )
 
 
+def _usable_unique(replies: DataFrame, function: str | tuple[str, ...]) -> DataFrame:
+    """Usable replies of the given function(s) without removing copies.
+
+    For per-reply summaries that are grouped by reply anyway, where copies collapse in the
+    grouping and the reply bodies need not be shuffled.
+    """
+    funcs = (function,) if isinstance(function, str) else function
+    body = F.col("body")
+    picked = replies.where(F.col("function").isin(*funcs) & body.isNotNull() & F.ltrim(body).startswith("{"))
+    return picked.where(F.try_parse_json(body).isNotNull() & complete_reply(F.col("function"), body))
+
+
+def price_reply_maxima(replies: DataFrame) -> DataFrame:
+    """Latest trading day of each daily-price reply: ticker, request_id, fetched_at, _reply_max."""
+    r = _usable_unique(replies, DAILY).select("request_id", "fetched_at", F.from_json("body", PRICE_SCHEMA).alias("b"))
+    days = F.map_keys(F.col("b").getField("Time Series (Daily)"))
+    return r.select(
+        F.col("b").getField("Meta Data").getField("2. Symbol").alias("ticker"),
+        "request_id",
+        "fetched_at",
+        F.array_max(F.transform(days, lambda d: iso_date(d))).alias("_reply_max"),
+    )
+
+
+def rate_reply_maxima(replies: DataFrame) -> DataFrame:
+    """Latest usable date of each rate reply: series, request_id, fetched_at, _reply_max."""
+    r = _usable_unique(replies, RATE_FUNCTIONS).select(
+        "request_id", "fetched_at", F.lower("function").alias("series"), F.from_json("body", RATE_SCHEMA).alias("b")
+    )
+    usable_dates = F.transform(
+        F.filter(F.col("b.data"), lambda e: (e["value"] == ".") | e["value"].try_cast("double").isNotNull()),
+        lambda e: iso_date(e["date"]),
+    )
+    return r.select("series", "request_id", "fetched_at", F.array_max(usable_dates).alias("_reply_max"))
+
+
 def percent_series(replies: DataFrame) -> DataFrame:
     """Dated fractional rates of treasury-yield and inflation replies.
 
