@@ -19,7 +19,7 @@ from wirelake.plans.articles import ARTICLE_COLUMNS, LOAD_ORDER, enrich, split_p
 from wirelake.plans.pages import attach_bodies as attach_page_bodies
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.kv import json_value, write_kv
-from wirelake.sinks.store import VersionedTable, append_parquet
+from wirelake.sinks.store import VersionedTable, append_parquet, materialize
 from wirelake.sources.feeds import feed_items
 from wirelake.sources.replies import read_table
 
@@ -96,7 +96,7 @@ def temporal_to_iso(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def load_fulltext(items: DataFrame, pages: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
     """Upsert full-text feed items, with bodies from fetched pages, into the article table."""
     spark = items.sparkSession
-    bodies = attach_page_bodies(items.select(F.col("link")), pages).checkpoint()
+    bodies = materialize(attach_page_bodies(items.select(F.col("link")), pages), "bodies")
     append_parquet(
         bodies.where(F.col("content").isNull()).select(
             "link", "page_id", F.when(F.col("page_id").isNull(), "no_page").otherwise("no_body").alias("reason")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import append_parquet
+from wirelake.sinks.store import append_parquet, materialize
 from wirelake.sources import companies as c
 from wirelake.sources.replies import read_table
 
@@ -107,13 +107,13 @@ def export_json(
     Statement grids go under ``root/statements``, competitor rows under ``root/comps`` and
     key-data pairs under ``root/key_data``, each partitioned by dataset and ticker. Written
     partitions are replaced; others are left alone. The chosen pages are parsed once and the
-    extraction is checkpointed, so the status and all three exports reuse it. Returns the
-    per-request status.
+    extraction is written once to the shared folder, so the status and all three exports
+    reuse it. Returns the per-request status.
     """
     chosen = chosen_pages(requests, pages.select("page_id", "ticker", "dataset", "fetched_at"))
     ids = chosen.select("page_id").where(F.col("page_id").isNotNull()).distinct()
-    extracted = c.extract_pages(pages.join(ids, "page_id", "left_semi")).checkpoint()
-    status = export_status(chosen, extracted).checkpoint()
+    extracted = materialize(c.extract_pages(pages.join(ids, "page_id", "left_semi")), "company-pages")
+    status = materialize(export_status(chosen, extracted), "export-status")
     ok = status.where(F.col("status") == "ok").select("ticker", "dataset", "page_id")
     writes = {
         "statements": statement_grid_for(extracted).drop("ticker", "dataset").join(

@@ -16,7 +16,7 @@ from wirelake.operators.keyed import first_per_key, unique_insert, unseen
 from wirelake.operators.ranking import latest_n
 from wirelake.operators.watermark import admit_in_reply_order, marks, rows_after_marks
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import append_parquet, path_exists
+from wirelake.sinks.store import append_parquet, materialize, path_exists
 from wirelake.sources import market as m
 from wirelake.sources.replies import read_table
 
@@ -91,7 +91,7 @@ def load_rates(replies: DataFrame, store_root: str) -> dict[str, DataFrame]:
     maxima = m.rate_reply_maxima(replies)
     admitted = admit_in_reply_order(rows, ["series"], REPLY_ORDER, stored=stored, reply_maxima=maxima)
     admitted = first_per_key(admitted, ["series", "date"], ["fetched_at", "request_id", "pos"])
-    admitted = admitted.select("series", "date", "value").checkpoint()
+    admitted = materialize(admitted.select("series", "date", "value"), "rates")
     admitted.write.mode("append").parquet(f"{store_root}/all")
     out = {}
     for name in ("treasury_yield", "inflation"):
@@ -138,10 +138,10 @@ def load_news(replies: DataFrame, root: str) -> DataFrame:
     items = m.news_items(replies)
     stored_articles = _read_or_none(spark, paths["articles"])
     main = m.news_main(items)
-    admitted = unseen(stored_articles, main, "title", ITEM_ORDER).checkpoint()
+    admitted = materialize(unseen(stored_articles, main, "title", ITEM_ORDER), "admitted")
     keys = admitted.select("request_id", "pos")
 
-    bands = seed_bands(_read_or_none(spark, paths["bands"]), news_bands(replies)).checkpoint()
+    bands = materialize(seed_bands(_read_or_none(spark, paths["bands"]), news_bands(replies)), "bands")
     bands.write.mode("append").parquet(paths["bands"])
 
     for name, children, key, child_pos in (
@@ -150,7 +150,7 @@ def load_news(replies: DataFrame, root: str) -> DataFrame:
     ):
         kids = children.join(keys, ["request_id", "pos"], "left_semi")
         new = unique_insert(_read_or_none(spark, paths[name]), kids, key, ITEM_ORDER + [child_pos])
-        new.drop("fetched_at", "request_id", "pos", child_pos).checkpoint().write.mode("append").parquet(paths[name])
+        materialize(new.drop("fetched_at", "request_id", "pos", child_pos), name).write.mode("append").parquet(paths[name])
 
     admitted.select(*ARTICLE_COLUMNS).write.mode("append").parquet(paths["articles"])
     return spark.read.parquet(paths["articles"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wirelake.functions.times import utc_date, utc_time
 from wirelake.operators.conform import conform
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import append_parquet
+from wirelake.sinks.store import append_parquet, materialize
 from wirelake.sinks.warehouse import warehouse_append
 from wirelake.sources import weather as w
 from wirelake.sources.replies import read_table
@@ -195,8 +195,8 @@ def load_weather(replies: DataFrame, root: str) -> dict[str, DataFrame]:
     """
     append_parquet(geo_rejects(replies), f"{root}/rejects/geocoding")
     linked = link_replies(replies).select("request_id").distinct()
-    fc = forecast_rows(replies).join(linked, "request_id", "left_semi").checkpoint()
-    cur = current_rows(replies).join(linked, "request_id", "left_semi").checkpoint()
+    fc = materialize(forecast_rows(replies).join(linked, "request_id", "left_semi"), "forecast")
+    cur = materialize(current_rows(replies).join(linked, "request_id", "left_semi"), "current")
     dataset, location = _dataset_name(root), f"{root}/warehouse"
     good_fc, bad_fc = conform(fc.select(*FORECAST_COLUMNS), REQUIRED_DATES)
     good_cur, bad_cur = conform(cur.select(*CURRENT_COLUMNS), ["measure_date", "sunrise_date", "sunset_date"])

@@ -10,9 +10,12 @@ Append tables are plain Parquet folders written with ``mode('append')``.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wirelake.session import shared_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,3 +75,15 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once to a new Parquet folder in the shared folder and read it back.
+
+    Cuts the lineage (a later action does not recompute the plan, and a lost executor does
+    not lose it) and, unlike an RDD checkpoint of an uncached plan, computes ``df`` only once.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
