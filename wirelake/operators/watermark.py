@@ -3,8 +3,10 @@
 A row of reply ``r`` for series ``s`` and date ``d`` is admitted when ``d`` is later than every
 date of ``s`` in all replies before ``r`` (and in the stored table). The mark of a series is
 therefore the running maximum of its dates in reply order. It is computed on one row per
-(reply, series) -- a reply holds about a hundred days, so the ordered window runs over a
-table a hundred times smaller than the rows it admits -- and joined back to the rows.
+(reply, series) -- a reply holds about a hundred days, so this table is a hundred times
+smaller than the rows it admits -- in two levels (per landing day, then within the day), so a
+series holding a large share of all replies is still spread over many window partitions.
+The marks are then joined back to the rows.
 """
 
 from __future__ import annotations
@@ -37,6 +39,34 @@ def rows_after_marks(batch: DataFrame, mark_table: DataFrame, series: Sequence[s
     return joined.where(keep).drop("_mark", *[f"_m_{c}" for c in series])
 
 
+def prior_maxima(per_reply: DataFrame, series: Sequence[str], order: Sequence[str], bucket) -> DataFrame:
+    """Add ``_prior``: the maximum ``_reply_max`` of the same series over all earlier rows.
+
+    Computed in two levels so no window partition holds more than one series-bucket:
+    a running maximum over per-bucket maxima (one row per series and bucket), and a running
+    maximum within each (series, bucket). ``bucket`` must not decrease along ``order``
+    (the landing day of ``fetched_at`` order, for example).
+    """
+    with_bucket = per_reply.withColumn("_bucket", bucket)
+    buckets = with_bucket.groupBy(*series, "_bucket").agg(F.max("_reply_max").alias("_bucket_max"))
+    earlier_buckets = Window.partitionBy(*series).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        *[F.col(c).alias(f"_b_{c}") for c in series],
+        F.col("_bucket").alias("_b_bucket"),
+        F.max("_bucket_max").over(earlier_buckets).alias("_before_bucket"),
+    )
+    earlier_in_bucket = Window.partitionBy(*series, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = with_bucket.withColumn("_in_bucket", F.max("_reply_max").over(earlier_in_bucket))
+    cond = inside["_bucket"].eqNullSafe(buckets["_b_bucket"])
+    for c in series:
+        cond = cond & inside[c].eqNullSafe(buckets[f"_b_{c}"])
+    joined = inside.join(buckets, cond, "left")
+    return joined.select(
+        *per_reply.columns,
+        F.greatest(F.col("_in_bucket"), F.col("_before_bucket")).alias("_prior"),
+    ).drop("_reply_max")
+
+
 def admit_in_reply_order(
     rows: DataFrame,
     series: Sequence[str],
@@ -58,10 +88,7 @@ def admit_in_reply_order(
     if reply_maxima is None:
         reply_maxima = rows.groupBy(*series, reply_key, *reply_order).agg(F.max(date).alias("_reply_max"))
     per_reply = reply_maxima.groupBy(*series, reply_key, *reply_order).agg(F.max("_reply_max").alias("_reply_max"))
-    w = Window.partitionBy(*series).orderBy(*reply_order, reply_key).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = per_reply.withColumn("_prior", F.max("_reply_max").over(w)).drop("_reply_max")
+    prior = prior_maxima(per_reply, series, [*reply_order, reply_key], F.to_date(F.col(reply_order[0])))
     if stored is not None:
         start = marks(stored, series, date).select(*[F.col(c).alias(f"_s_{c}") for c in series], "_mark")
         cond = None
