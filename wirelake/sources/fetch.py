@@ -76,17 +76,21 @@ def fetch(
     max_attempts: int = 3,
     backoff_s: float = 0.5,
     clock: Callable[[], datetime] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fetch ``requests`` (``request_id``, ``url`` and any columns the transport reads).
 
     Returns one landed row per request: request_id, url, fetched_at, status, attempts, body,
     error. ``clock`` gives the landing time (default: now, UTC); a transport may instead
-    return its own time in ``row['recorded_fetched_at']``.
+    return its own time in ``row['recorded_fetched_at']``. ``tasks`` fixes the number of
+    fetching tasks (default: the cluster's default parallelism); it is set explicitly because
+    request rows are small and adaptive execution would otherwise merge them into few tasks.
     """
     transport = transport or http_transport()
     now = clock or (lambda: datetime.now(timezone.utc))
+    n = tasks or requests.sparkSession.sparkContext.defaultParallelism
     salted = requests.withColumn("_host", host(F.col("url"))).repartition(
-        F.col("_host"), F.pmod(F.xxhash64("url"), F.lit(per_host))
+        n, F.col("_host"), F.pmod(F.xxhash64("url"), F.lit(per_host))
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
