@@ -143,3 +143,16 @@ def test_split_published_is_utc(spark, sf001):
         ts = r.publishedAt
         assert r.publishedDate == ts.date()
         assert r.publishedTime == ts.strftime("%H:%M:%S")
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (h.flatten_source_query, "headline_flatten_source"),
+        (h.token_counts, "headline_token_counts"),
+        (h.sentence_counts, "headline_sentence_counts"),
+        (h.corpus_tokens, "headline_corpus_tokens"),
+    ],
+)
+def test_matches_reference_sql(spark, data, query, sql):
+    assert_same(query(spark, data), duck(data), reference_sql(sql, articles="headline_articles"))

@@ -135,3 +135,28 @@ def test_market_requests_rebuild_landed_urls(spark, sf001):
     landed = spark.read.parquet(f"{sf001}/market_replies.parquet")
     joined = out.join(landed, (out.function == landed.function) & out.symbol.eqNullSafe(landed.symbol) & (out.as_of == landed.fetched_at))
     assert joined.where(out.url != landed.url).count() == 0
+
+
+NEWS_ARTICLES = "market_news_articles(items=market_news_items)"
+
+
+@pytest.mark.parametrize(
+    "query, sql, parts",
+    [
+        (mk.market_news_load, "market_news_store", {"articles": NEWS_ARTICLES}),
+        (mk.filter_documents, "market_filter_documents", {"store": f"market_news_store(articles={NEWS_ARTICLES})"}),
+        (mk.unseen_articles, "market_unseen_articles", {"articles": NEWS_ARTICLES}),
+        (mk.unique_insert_query, "market_unique_topics", {"items": "market_news_items"}),
+        (
+            mk.admitted_children,
+            "market_admitted_children",
+            {"articles": NEWS_ARTICLES, "children": "market_news_ticker_sentiment(items=market_news_items)"},
+        ),
+        (mk.rows_after_watermark, "market_rows_after_watermark", {"prices": "market_daily_prices"}),
+        (mk.latest_n_query, "market_latest_prices", {"store": "market_price_history(prices=market_daily_prices)"}),
+        (mk.rate_series_load, "market_rate_series", {"rates": "market_percent_series"}),
+    ],
+)
+def test_matches_reference_sql(spark, data, query, sql, parts):
+    d, con = data
+    assert_same(query(spark, d), con, reference_sql(sql, **parts))
