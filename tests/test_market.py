@@ -160,3 +160,21 @@ NEWS_ARTICLES = "market_news_articles(items=market_news_items)"
 def test_matches_reference_sql(spark, data, query, sql, parts):
     d, con = data
     assert_same(query(spark, d), con, reference_sql(sql, **parts))
+
+
+def test_marks_survive_a_run_that_died_before_refreshing_them(spark, sf001, scratch):
+    from wirelake.sinks.series import MarkedSeriesTable
+
+    replies = spark.read.parquet(f"{sf001}/market_replies.parquet")
+    cut = F.col("fetched_at") < F.lit("2024-07-01 00:00:00").cast("timestamp")
+    mk.load_prices(replies.where(cut), f"{scratch}/p")
+    # Simulate a load whose rows were appended but whose mark refresh never happened.
+    table = MarkedSeriesTable(spark, f"{scratch}/p", ["ticker"])
+    late = mk.m.daily_prices(replies.where(~cut))
+    stale = table.marks()
+    from wirelake.operators.watermark import admit_in_reply_order
+
+    admitted = admit_in_reply_order(late, ["ticker"], ["fetched_at", "request_id"], stored=stale)
+    admitted.select(*mk.PRICE_COLUMNS).withColumn("load", F.lit(99)).write.mode("append").partitionBy("load").parquet(f"{scratch}/p")
+    again = rows_of(mk.load_prices(replies.where(~cut), f"{scratch}/p"))
+    assert again == rows_of(mk.price_history_load(spark, sf001))

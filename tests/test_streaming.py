@@ -46,6 +46,7 @@ def test_price_stream_in_one_batch_equals_batch(spark, sf001, scratch):
     stream = sj.landed_stream(spark, f"{scratch}/landing", schema=replies.schema, recursive=True)
     sj.price_stream(stream, f"{scratch}/out").awaitTermination()
     got = spark.read.parquet(f"{scratch}/out/prices").select(*mk.PRICE_COLUMNS)
+    assert spark.read.parquet(f"{scratch}/out/prices_marks").count() > 0
     assert rows_of(got) == rows_of(mk.price_history_load(spark, sf001))
 
 

@@ -16,6 +16,7 @@ from wirelake.operators.keyed import first_per_key, unique_insert, unseen
 from wirelake.operators.ranking import latest_n
 from wirelake.operators.watermark import admit_in_reply_order, marks, rows_after_marks
 from wirelake.session import prepare, run_dir
+from wirelake.sinks.series import MarkedSeriesTable
 from wirelake.sinks.store import append_parquet, materialize, path_exists
 from wirelake.sources import market as m
 from wirelake.sources.replies import read_table
@@ -73,14 +74,19 @@ def quarantine(replies: DataFrame, good_path: str, rejects_path: str) -> DataFra
 
 
 def load_prices(replies: DataFrame, store_path: str) -> DataFrame:
-    """Append the newly admitted daily prices to the price store and return the store."""
+    """Append the newly admitted daily prices to the price store and return the store.
+
+    The store keeps a per-ticker mark cache, so a load reads the marks instead of the whole
+    store; a rerun on the same replies adds nothing.
+    """
     spark = replies.sparkSession
-    stored = _read_or_none(spark, store_path)
+    table = MarkedSeriesTable(spark, store_path, ["ticker"])
+    marks_before = table.marks()
     rows = m.daily_prices(replies)
     maxima = m.price_reply_maxima(replies)
-    admitted = admit_in_reply_order(rows, ["ticker"], REPLY_ORDER, stored=stored, reply_maxima=maxima)
-    admitted.select(*PRICE_COLUMNS).write.mode("append").parquet(store_path)
-    return spark.read.parquet(store_path)
+    admitted = admit_in_reply_order(rows, ["ticker"], REPLY_ORDER, stored=marks_before, reply_maxima=maxima)
+    table.append(admitted.select(*PRICE_COLUMNS), marks_before)
+    return table.read()
 
 
 def load_rates(replies: DataFrame, store_root: str) -> dict[str, DataFrame]:

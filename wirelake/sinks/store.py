@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wirelake.session import shared_dir
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -38,7 +38,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[tuple[int, bool]]:
-        fs, hpath = _fs(self.spark, self.path)
+        fs, hpath = hadoop_fs(self.spark, self.path)
         if not fs.exists(hpath):
             return []
         out = []

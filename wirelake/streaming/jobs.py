@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wirelake.plans.air import FLAT_COLUMNS
@@ -14,6 +15,7 @@ from wirelake.plans.headlines import load_headlines
 from wirelake.plans.market import PRICE_COLUMNS, load_prices
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.kv import write_kv
+from wirelake.sinks.series import MarkedSeriesTable
 from wirelake.sinks.store import VersionedTable, path_exists
 from wirelake.sources import air
 from wirelake.sources.feeds import feed_items
@@ -66,7 +68,7 @@ def headline_stream(stream: DataFrame, root: str, available_now: bool = True) ->
 def price_stream(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Append admitted daily prices of every micro-batch to ``root/prices``.
 
-    Marks (the latest stored date per ticker) are read from the store, so they persist across
+    Marks (the latest stored date per ticker) are kept with the store, so they persist across
     restarts; a replayed batch finds its rows already at or below the marks.
     """
 
@@ -86,16 +88,26 @@ def air_stream(stream: DataFrame, root: str, available_now: bool = True) -> Stre
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = air.flat(air.records(air.readings(batch))).select(*FLAT_COLUMNS)
-        if path_exists(spark, table):
-            stored = spark.read.parquet(table).select("request_id", "rec_pos", "pollution_date")
-            cond = (
-                (rows["request_id"] == stored["request_id"])
-                & (rows["rec_pos"] == stored["rec_pos"])
-                & rows["pollution_date"].eqNullSafe(stored["pollution_date"])
-            )
-            rows = rows.join(stored, cond, "left_anti")
-        rows.write.mode("append").partitionBy("pollution_date").parquet(table)
+        rows = air.flat(air.records(air.readings(batch))).select(*FLAT_COLUMNS).persist()
+        try:
+            if path_exists(spark, table):
+                # Only the date partitions this micro-batch touches can hold its rows.
+                dates = [r[0] for r in rows.select("pollution_date").distinct().collect()]
+                touched = F.col("pollution_date").isin([d for d in dates if d is not None])
+                if None in dates:
+                    touched = touched | F.col("pollution_date").isNull()
+                stored = spark.read.parquet(table).where(touched).select("request_id", "rec_pos", "pollution_date")
+                cond = (
+                    (rows["request_id"] == stored["request_id"])
+                    & (rows["rec_pos"] == stored["rec_pos"])
+                    & rows["pollution_date"].eqNullSafe(stored["pollution_date"])
+                )
+                new = rows.join(stored, cond, "left_anti")
+            else:
+                new = rows
+            new.write.mode("append").partitionBy("pollution_date").parquet(table)
+        finally:
+            rows.unpersist()
 
     return _start(stream, sink, f"{root}/_progress", available_now)
 
@@ -129,7 +141,7 @@ def headline_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price store after streaming every landed quote-service reply."""
     root = _run(spark, data_dir, "market_replies", price_stream, "price-stream")
-    return spark.read.parquet(f"{root}/prices").select(*PRICE_COLUMNS)
+    return MarkedSeriesTable(spark, f"{root}/prices", ["ticker"]).read().select(*PRICE_COLUMNS)
 
 
 def air_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
