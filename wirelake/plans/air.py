@@ -54,12 +54,13 @@ def _dataset_name(root: str) -> str:
 
 
 def reading_rejects(replies: DataFrame) -> DataFrame:
-    """City replies that give no readings, with their reason."""
-    city = replies.where(F.col("endpoint") == "city").distinct()
+    """City replies that give no readings, with their reason (bodies are not shuffled)."""
+    city = replies.where(F.col("endpoint") == "city")
     return (
         city.withColumn("reason", air.reading_reason(city))
         .where(F.col("reason").isNotNull())
         .select("request_id", "country", "state", "city", "fetched_at", "status", "reason")
+        .distinct()
     )
 
 

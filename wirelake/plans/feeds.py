@@ -165,16 +165,26 @@ def record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rss_kv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key-value store after writing every lending-rate item record."""
-    items = _items(spark, data_dir).where(F.col("feed_url").contains(RATES_FEED_MARK))
+    """The key-value store after writing every lending-rate item record (copies of a poll
+    collapse in the key-value upsert)."""
+    prepare(spark)
+    items = feed_items(read_table(spark, data_dir, REPLIES), dedupe=False).where(
+        F.col("feed_url").contains(RATES_FEED_MARK)
+    )
     table = VersionedTable(spark, f"{run_dir(spark, 'rates-kv')}/kv")
     return write_kv(rates_records(items), table, LOAD_ORDER).select("key", "value")
 
 
 def kv_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest JSON record of every item link."""
+    """The latest JSON record of every item link.
+
+    Copies of a poll give identical records with the same write order, which the key-value
+    upsert collapses, so polls are not de-duplicated separately.
+    """
+    prepare(spark)
+    items = feed_items(read_table(spark, data_dir, REPLIES), dedupe=False)
     table = VersionedTable(spark, f"{run_dir(spark, 'links-kv')}/kv")
-    return write_kv(link_records(_items(spark, data_dir)), table, LOAD_ORDER).select("key", "value")
+    return write_kv(link_records(items), table, LOAD_ORDER).select("key", "value")
 
 
 def _feed_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -207,8 +217,12 @@ def attach_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rss_fulltext_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article table after loading the full-text market feed with page bodies."""
-    items = _items(spark, data_dir).where(F.col("feed_url").endswith(FULLTEXT_FEED_SUFFIX))
+    """The article table after loading the full-text market feed with page bodies (copies of
+    a poll collapse in the upsert on title)."""
+    prepare(spark)
+    items = feed_items(read_table(spark, data_dir, REPLIES), dedupe=False).where(
+        F.col("feed_url").endswith(FULLTEXT_FEED_SUFFIX)
+    )
     out = run_dir(spark, "fulltext")
     pages = read_table(spark, data_dir, PAGES)
     return load_fulltext(items, pages, f"{out}/articles", f"{out}/rejects").select(*ARTICLE_COLUMNS)

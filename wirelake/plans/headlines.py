@@ -17,7 +17,7 @@ from wirelake.session import prepare, run_dir
 from wirelake.sinks.store import VersionedTable, append_parquet
 from wirelake.sources.headlines import headline_articles
 from wirelake.sources.quality import json_reply_reason
-from wirelake.sources.replies import distinct_replies, read_table
+from wirelake.sources.replies import read_table
 
 REPLIES = "headline_replies"
 
@@ -35,15 +35,19 @@ def shape_articles(articles: DataFrame) -> DataFrame:
 
 
 def headline_rejects(replies: DataFrame) -> DataFrame:
-    """Replies that yield no articles, one row per request id with its reason."""
+    """Replies that yield no articles, one row per request id with its reason.
+
+    The reason is computed per landed row and only the narrow result is de-duplicated, so
+    reply bodies are never shuffled.
+    """
     parsed = F.try_parse_json(F.col("body"))
     has_articles = F.try_variant_get(parsed, "$.articles", "array<variant>").isNotNull()
     reason = json_reply_reason(F.col("status"), F.col("body"), ("errors",), has_articles)
     return (
-        distinct_replies(replies.select("request_id", "fetched_at", "status", "body", "error"))
-        .withColumn("reason", reason)
+        replies.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("request_id", "fetched_at", "status", "error", "reason")
+        .distinct()
     )
 
 
@@ -56,7 +60,9 @@ def load_headlines(replies: DataFrame, store_path: str, rejects_path: str) -> Da
     spark = replies.sparkSession
     append_parquet(headline_rejects(replies), rejects_path)
     table = VersionedTable(spark, store_path)
-    batch = shape_articles(headline_articles(replies))
+    # Copies of a reply give identical rows with the same load order, which the upsert's
+    # grouping collapses, so the replies are not de-duplicated separately.
+    batch = shape_articles(headline_articles(replies, dedupe=False))
     table.write(upsert(table.read(), batch, "title", LOAD_ORDER))
     return table.read()
 

@@ -25,11 +25,15 @@ def is_rss_document(body: Column) -> Column:
     return body.isNotNull() & body.rlike(_RSS_START) & F.rtrim(body).endswith("</rss>")
 
 
-def feed_items(replies: DataFrame) -> DataFrame:
-    """One row per item of every complete RSS reply (a repeated request id counts once)."""
-    good = distinct_replies(
-        replies.where(is_rss_document(F.col("body"))).select("request_id", "feed_url", "fetched_at", "body")
-    )
+def feed_items(replies: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per item of every complete RSS reply (a repeated request id counts once).
+
+    Keyed loads that collapse exact copies themselves pass ``dedupe=False`` to skip the
+    shuffle of raw reply bodies.
+    """
+    good = replies.where(is_rss_document(F.col("body"))).select("request_id", "feed_url", "fetched_at", "body")
+    if dedupe:
+        good = distinct_replies(good)
     parsed = good.select(
         "request_id",
         "feed_url",

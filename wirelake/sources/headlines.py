@@ -21,16 +21,16 @@ def usable_headline_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-def headline_articles(replies: DataFrame) -> DataFrame:
+def headline_articles(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per element of ``articles`` with its request columns and array position.
 
-    A repeated request id counts once. Text is kept exactly as decoded from JSON.
+    A repeated request id counts once. Text is kept exactly as decoded from JSON. Keyed
+    loads that collapse exact copies themselves pass ``dedupe=False`` to skip the shuffle
+    of raw reply bodies.
     """
-    good = distinct_replies(
-        usable_headline_replies(replies).select(
-            "request_id", "category", "lang", "country", "fetched_at", "body"
-        )
-    )
+    good = usable_headline_replies(replies).select("request_id", "category", "lang", "country", "fetched_at", "body")
+    if dedupe:
+        good = distinct_replies(good)
     return good.select(
         "request_id",
         "category",

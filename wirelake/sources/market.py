@@ -92,11 +92,14 @@ def reply_reason(replies: DataFrame) -> Column:
 
 
 def classify(replies: DataFrame) -> DataFrame:
-    """One row per distinct reply: request_id, function, good, reason."""
-    return (
-        distinct_replies(replies.select("request_id", "function", "status", "body"))
-        .withColumn("reason", reply_reason(replies))
-        .select("request_id", "function", F.col("reason").isNull().alias("good"), "reason")
+    """One row per distinct reply: request_id, function, good, reason.
+
+    The reason is computed per landed row and only the narrow result is de-duplicated
+    (copies share it), so reply bodies are never shuffled.
+    """
+    tagged = replies.withColumn("reason", reply_reason(replies))
+    return distinct_replies(
+        tagged.select("request_id", "function", F.col("reason").isNull().alias("good"), "reason")
     )
 
 

@@ -117,7 +117,7 @@ def feed_kv_stream(stream: DataFrame, root: str, available_now: bool = True) ->
     table = VersionedTable(stream.sparkSession, f"{root}/kv")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_kv(link_records(feed_items(batch)), table, LOAD_ORDER)
+        write_kv(link_records(feed_items(batch, dedupe=False)), table, LOAD_ORDER)
 
     return _start(stream, sink, f"{root}/_progress", available_now)
 
