@@ -93,7 +93,8 @@ def load_rates(replies: DataFrame, store_root: str) -> dict[str, DataFrame]:
     """Append newly admitted rates to one store per series; return the stores by series."""
     spark = replies.sparkSession
     stored = _read_or_none(spark, f"{store_root}/all")
-    rows = m.percent_series(replies)
+    # Copies of a reply collapse in the per-(series, date) first row below.
+    rows = m.percent_series(replies, dedupe=False)
     maxima = m.rate_reply_maxima(replies)
     admitted = admit_in_reply_order(rows, ["series"], REPLY_ORDER, stored=stored, reply_maxima=maxima)
     admitted = first_per_key(admitted, ["series", "date"], ["fetched_at", "request_id", "pos"])
@@ -125,9 +126,9 @@ def seed_bands(stored: DataFrame | None, replies_bands: DataFrame) -> DataFrame:
     return new.select("sentiment", "lower_bound", "upper_bound")
 
 
-def news_bands(replies: DataFrame) -> DataFrame:
+def news_bands(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Bands of each usable news reply's definition with the reply's order columns."""
-    r = m.news_replies(replies).select("request_id", "fetched_at", F.col("b.sentiment_score_definition").alias("definition"))
+    r = m.news_replies(replies, dedupe).select("request_id", "fetched_at", F.col("b.sentiment_score_definition").alias("definition"))
     return r.select("request_id", "fetched_at", F.inline(m.sentiment_bands(F.col("definition"))))
 
 
@@ -141,13 +142,15 @@ def load_news(replies: DataFrame, root: str) -> DataFrame:
     """
     spark = replies.sparkSession
     paths = {k: f"{root}/{k}" for k in ("articles", "topics", "tickers", "bands")}
-    items = m.news_items(replies)
+    # Admission, the children's unique inserts and the band seeding all keep one row per key,
+    # so copies of a reply collapse there and the replies are not de-duplicated separately.
+    items = m.news_items(replies, dedupe=False)
     stored_articles = _read_or_none(spark, paths["articles"])
     main = m.news_main(items)
     admitted = materialize(unseen(stored_articles, main, "title", ITEM_ORDER), "admitted")
     keys = admitted.select("request_id", "pos")
 
-    bands = materialize(seed_bands(_read_or_none(spark, paths["bands"]), news_bands(replies)), "bands")
+    bands = materialize(seed_bands(_read_or_none(spark, paths["bands"]), news_bands(replies, dedupe=False)), "bands")
     bands.write.mode("append").parquet(paths["bands"])
 
     for name, children, key, child_pos in (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wirelake.operators.keyed import upsert
 from wirelake.plans import air, feeds, headlines, market, pages, weather
-from wirelake.plans.articles import ARTICLE_COLUMNS
+from wirelake.plans.articles import ARTICLE_COLUMNS, enrich
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.store import VersionedTable
 from wirelake.sources.fetch import fetch, replay_transport
@@ -19,12 +19,12 @@ SHARED_ORDER = ["fetched_at", "source_rank", "source_id", "pos"]
 
 
 def shared_article_rows(headline_replies: DataFrame, web_pages: DataFrame) -> DataFrame:
-    """Article rows of both sources with a common load order."""
-    h = headlines.shape_articles(headline_articles(headline_replies)).select(
+    """Article rows of both sources with a common load order (copies of a reply collapse in
+    the upsert, so replies are not de-duplicated first)."""
+    h = headlines.shape_articles(headline_articles(headline_replies, dedupe=False)).select(
         "fetched_at", F.lit(0).alias("source_rank"), F.col("request_id").alias("source_id"), "pos", *ARTICLE_COLUMNS
     )
-    listing = pages.listing_rows(web_pages)
-    listing = headlines.enrich(listing) if "titleNumSents" not in listing.columns else listing
+    listing = enrich(pages.listing_rows(web_pages))
     lrows = listing.select(
         "fetched_at", F.lit(1).alias("source_rank"), F.col("page_id").alias("source_id"), "pos", *ARTICLE_COLUMNS
     )

@@ -103,13 +103,18 @@ def classify(replies: DataFrame) -> DataFrame:
     )
 
 
-def usable(replies: DataFrame, function: str | tuple[str, ...]) -> DataFrame:
-    """Distinct usable replies of the given function(s), with their body."""
+def usable(replies: DataFrame, function: str | tuple[str, ...], dedupe: bool = True) -> DataFrame:
+    """Distinct usable replies of the given function(s), with their body.
+
+    Loads that collapse exact copies themselves pass ``dedupe=False`` to skip the shuffle of
+    raw reply bodies.
+    """
     funcs = (function,) if isinstance(function, str) else function
     body = F.col("body")
     picked = replies.where(F.col("function").isin(*funcs) & body.isNotNull() & F.ltrim(body).startswith("{"))
     picked = picked.where(F.try_parse_json(body).isNotNull() & complete_reply(F.col("function"), body))
-    return distinct_replies(picked.select("request_id", "function", "symbol", "fetched_at", "body"))
+    picked = picked.select("request_id", "function", "symbol", "fetched_at", "body")
+    return distinct_replies(picked) if dedupe else picked
 
 
 def daily_prices(replies: DataFrame) -> DataFrame:
@@ -179,12 +184,12 @@ def rate_reply_maxima(replies: DataFrame) -> DataFrame:
     return r.select("series", "request_id", "fetched_at", F.array_max(usable_dates).alias("_reply_max"))
 
 
-def percent_series(replies: DataFrame) -> DataFrame:
+def percent_series(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Dated fractional rates of treasury-yield and inflation replies.
 
     ``.`` means missing and gives null; other non-numeric values are dropped.
     """
-    r = usable(replies, RATE_FUNCTIONS).select(
+    r = usable(replies, RATE_FUNCTIONS, dedupe).select(
         "request_id",
         "fetched_at",
         F.lower("function").alias("series"),
@@ -202,14 +207,14 @@ def percent_series(replies: DataFrame) -> DataFrame:
     )
 
 
-def news_replies(replies: DataFrame) -> DataFrame:
+def news_replies(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Usable news-sentiment replies with their parsed body ``b``."""
-    return usable(replies, NEWS).select("request_id", "fetched_at", F.from_json("body", NEWS_SCHEMA).alias("b"))
+    return usable(replies, NEWS, dedupe).select("request_id", "fetched_at", F.from_json("body", NEWS_SCHEMA).alias("b"))
 
 
-def news_items(replies: DataFrame) -> DataFrame:
+def news_items(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per feed article with its nested lists still attached."""
-    return news_replies(replies).select(
+    return news_replies(replies, dedupe).select(
         "request_id", "fetched_at", F.posexplode(F.col("b.feed")).alias("pos", "a")
     ).select(
         "request_id",
