@@ -128,7 +128,12 @@ def seed_bands(stored: DataFrame | None, replies_bands: DataFrame) -> DataFrame:
 
 def news_bands(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Bands of each usable news reply's definition with the reply's order columns."""
-    r = m.news_replies(replies, dedupe).select("request_id", "fetched_at", F.col("b.sentiment_score_definition").alias("definition"))
+    return bands_of(m.news_replies(replies, dedupe))
+
+
+def bands_of(parsed: DataFrame) -> DataFrame:
+    """Bands of parsed news replies (output of ``news_replies``)."""
+    r = parsed.select("request_id", "fetched_at", F.col("b.sentiment_score_definition").alias("definition"))
     return r.select("request_id", "fetched_at", F.inline(m.sentiment_bands(F.col("definition"))))
 
 
@@ -144,13 +149,15 @@ def load_news(replies: DataFrame, root: str) -> DataFrame:
     paths = {k: f"{root}/{k}" for k in ("articles", "topics", "tickers", "bands")}
     # Admission, the children's unique inserts and the band seeding all keep one row per key,
     # so copies of a reply collapse there and the replies are not de-duplicated separately.
-    items = m.news_items(replies, dedupe=False)
+    # The parsed replies feed four branches (articles, topics, tickers, bands): parse once.
+    parsed = materialize(m.news_replies(replies, dedupe=False), "news-replies")
+    items = m.items_of(parsed)
     stored_articles = _read_or_none(spark, paths["articles"])
     main = m.news_main(items)
     admitted = materialize(unseen(stored_articles, main, "title", ITEM_ORDER), "admitted")
     keys = admitted.select("request_id", "pos")
 
-    bands = materialize(seed_bands(_read_or_none(spark, paths["bands"]), news_bands(replies, dedupe=False)), "bands")
+    bands = materialize(seed_bands(_read_or_none(spark, paths["bands"]), bands_of(parsed)), "bands")
     bands.write.mode("append").parquet(paths["bands"])
 
     for name, children, key, child_pos in (

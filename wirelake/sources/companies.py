@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.functions.html import Step, extract, first_match, lines, spread
+from wirelake.functions.html import Step, extract, first_match, lines
+from wirelake.sources.replies import spread
 
 BASE_URL = "https://www.tickerdesk.test/investing/stock/"
 

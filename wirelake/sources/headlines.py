@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirelake.sources.replies import distinct_replies
+from wirelake.sources.replies import distinct_replies, spread
 
 ARTICLE_FIELDS = "title STRING, description STRING, content STRING, url STRING, image STRING, publishedAt STRING, source STRUCT<name: STRING, url: STRING>"
 BODY_SCHEMA = f"totalArticles BIGINT, articles ARRAY<STRUCT<{ARTICLE_FIELDS}>>"
@@ -28,7 +28,8 @@ def headline_articles(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     loads that collapse exact copies themselves pass ``dedupe=False`` to skip the shuffle
     of raw reply bodies.
     """
-    good = usable_headline_replies(replies).select("request_id", "category", "lang", "country", "fetched_at", "body")
+    cols = replies.select("request_id", "category", "lang", "country", "fetched_at", "body")
+    good = usable_headline_replies(spread(cols))
     if dedupe:
         good = distinct_replies(good)
     return good.select(
