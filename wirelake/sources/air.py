@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.functions.times import loose_instant_ntz
-from wirelake.sources.replies import distinct_replies, spread
+from wirelake.sources.replies import distinct_replies
 
 CATALOG_LEVELS = {"countries": "country", "states": "state", "cities": "city"}
 # Weather icons live at ICON_PREFIX + code + ICON_SUFFIX.
@@ -37,7 +37,7 @@ def success_replies(replies: DataFrame, endpoints: list[str], data_kind: str) ->
         & (F.try_variant_get(v, "$.status", "string") == "success")
         & F.try_variant_get(v, "$.data", data_kind).isNotNull()
     )
-    cols = spread(replies.select("request_id", "endpoint", "country", "state", "city", "fetched_at", "body"))
+    cols = replies.select("request_id", "endpoint", "country", "state", "city", "fetched_at", "body")
     return distinct_replies(cols.where(ok))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirelake.sources.replies import distinct_replies, spread
+from wirelake.sources.replies import distinct_replies
 
 ITEM_SCHEMA = "title STRING, link STRING, description STRING, pubDate STRING, guid STRING"
 FEED_SCHEMA = f"channel STRUCT<item: ARRAY<STRUCT<{ITEM_SCHEMA}>>>"
@@ -31,7 +31,7 @@ def feed_items(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     Keyed loads that collapse exact copies themselves pass ``dedupe=False`` to skip the
     shuffle of raw reply bodies.
     """
-    cols = spread(replies.select("request_id", "feed_url", "fetched_at", "body"))
+    cols = replies.select("request_id", "feed_url", "fetched_at", "body")
     good = cols.where(is_rss_document(F.col("body")))
     if dedupe:
         good = distinct_replies(good)

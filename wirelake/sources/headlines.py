@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirelake.sources.replies import distinct_replies, spread
+from wirelake.sources.replies import distinct_replies
 
 ARTICLE_FIELDS = "title STRING, description STRING, content STRING, url STRING, image STRING, publishedAt STRING, source STRUCT<name: STRING, url: STRING>"
 BODY_SCHEMA = f"totalArticles BIGINT, articles ARRAY<STRUCT<{ARTICLE_FIELDS}>>"
@@ -29,7 +29,7 @@ def headline_articles(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     of raw reply bodies.
     """
     cols = replies.select("request_id", "category", "lang", "country", "fetched_at", "body")
-    good = usable_headline_replies(spread(cols))
+    good = usable_headline_replies(cols)
     if dedupe:
         good = distinct_replies(good)
     return good.select(

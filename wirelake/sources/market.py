@@ -12,7 +12,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from wirelake.functions.times import compact_local, date_or_datetime_local, iso_date
 from wirelake.sources.quality import json_reply_reason
-from wirelake.sources.replies import distinct_replies, spread
+from wirelake.sources.replies import distinct_replies
 
 DAILY = "TIME_SERIES_DAILY"
 NEWS = "NEWS_SENTIMENT"
@@ -112,7 +112,7 @@ def usable(replies: DataFrame, function: str | tuple[str, ...], dedupe: bool = T
     funcs = (function,) if isinstance(function, str) else function
     body = F.col("body")
     picked = replies.where(F.col("function").isin(*funcs) & body.isNotNull() & F.ltrim(body).startswith("{"))
-    picked = spread(picked.select("request_id", "function", "symbol", "fetched_at", "body"))
+    picked = picked.select("request_id", "function", "symbol", "fetched_at", "body")
     picked = picked.where(F.try_parse_json(body).isNotNull() & complete_reply(F.col("function"), body))
     return distinct_replies(picked) if dedupe else picked
 
@@ -157,7 +157,7 @@ def _usable_unique(replies: DataFrame, function: str | tuple[str, ...]) -> DataF
     funcs = (function,) if isinstance(function, str) else function
     body = F.col("body")
     picked = replies.where(F.col("function").isin(*funcs) & body.isNotNull() & F.ltrim(body).startswith("{"))
-    picked = spread(picked.select("request_id", "function", "fetched_at", "body"))
+    picked = picked.select("request_id", "function", "fetched_at", "body")
     return picked.where(F.try_parse_json(body).isNotNull() & complete_reply(F.col("function"), body))
 
 

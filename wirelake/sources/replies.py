@@ -49,9 +49,10 @@ def valid_json(body: Column) -> Column:
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over at least the cluster's default parallelism before heavy parsing.
 
-    A small landed table can arrive as one Parquet row group, i.e. one task. It is then
-    redistributed round-robin; inputs already split into enough partitions are left as they
-    are, so large inputs pay no shuffle.
+    Used before the Python HTML parsing, the one step heavy enough to be worth an extra
+    stage on small inputs. A small landed table can arrive as one Parquet row group, i.e.
+    one task; it is then redistributed round-robin. Inputs already split into enough
+    partitions are left as they are, so large inputs pay no shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.functions.times import epoch_seconds_ntz
-from wirelake.sources.replies import distinct_replies, spread
+from wirelake.sources.replies import distinct_replies
 
 # Condition icons live at ICON_PREFIX + code + ICON_SUFFIX.
 ICON_PREFIX = "https://openweathermap.org/img/wn/"
@@ -45,7 +45,7 @@ FORECAST_REQUIRED = ("main", "wind", "clouds", "dt", "dt_txt", "visibility")
 
 def _parsed(replies: DataFrame) -> DataFrame:
     body = F.col("body")
-    cols = spread(replies.select("request_id", "endpoint", "query", "lat", "lon", "fetched_at", "body"))
+    cols = replies.select("request_id", "endpoint", "query", "lat", "lon", "fetched_at", "body")
     usable = cols.where(body.isNotNull() & F.try_parse_json(body).isNotNull())
     return distinct_replies(usable).withColumn("v", F.try_parse_json("body"))
 
