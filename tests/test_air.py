@@ -102,3 +102,15 @@ def test_stream_with_restarts_equals_batch(spark, sf001, scratch):
     run()
     got = spark.read.parquet(f"{root}/readings").select(*a.FLAT_COLUMNS)
     assert rows_of(got) == rows_of(a.air_quality_flat(spark, sf001))
+
+
+@pytest.mark.parametrize(
+    "query, sql, parts",
+    [
+        (a.air_quality_flat, "air_flat", {"readings": "air_readings"}),
+        (a.decode_codes, "air_decode_codes", {"readings": "air_readings"}),
+        (a.air_catalog_crawl, "air_catalog_crawl", {"entries": "air_catalog_entries"}),
+    ],
+)
+def test_matches_reference_sql(spark, data, query, sql, parts):
+    assert_same(query(spark, data), duck(data), reference_sql(sql, **parts))

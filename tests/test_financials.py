@@ -134,3 +134,12 @@ def test_reexport_replaces_partitions(spark, sf001, scratch):
     first = rows_of(fn.read_statement_export(spark, f"{scratch}/statements"))
     fn.export_json(requests, pages, scratch)
     assert rows_of(fn.read_statement_export(spark, f"{scratch}/statements")) == first
+
+
+def test_watchlist_and_requests_match_reference_sql(spark, data):
+    from tests.helpers import assert_same, duck
+    from wirelake.plans.sql import reference_sql
+
+    con = duck(data)
+    assert_same(fn.watchlist_scan(spark, data), con, reference_sql("watchlist_stocks"))
+    assert_same(fn.company_requests(spark, data), con, reference_sql("company_requests"))

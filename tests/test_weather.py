@@ -171,3 +171,13 @@ def test_weather_load_returns_linked_forecasts_once(spark, sf001):
     assert out.count() == out.select("request_id", "pos").distinct().count()
     linked = {x.request_id for x in wp.locate_weather(spark, sf001).where("endpoint = 'forecast'").collect()}
     assert {x.request_id for x in out.select("request_id").distinct().collect()} <= linked
+
+
+def test_pick_and_link_match_reference_sql(spark, data):
+    con = duck(data)
+    assert_same(wp.pick_candidate(spark, data), con, reference_sql("geocode_pick", candidates="geocode_candidates"))
+    assert_same(
+        wp.locate_weather(spark, data),
+        con,
+        reference_sql("weather_links", picked="geocode_pick(candidates=geocode_candidates)"),
+    )
