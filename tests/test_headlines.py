@@ -156,3 +156,17 @@ def test_split_published_is_utc(spark, sf001):
 )
 def test_matches_reference_sql(spark, data, query, sql):
     assert_same(query(spark, data), duck(data), reference_sql(sql, articles="headline_articles"))
+
+
+SHAPED = "headline_shaped(articles=headline_articles)"
+
+
+def test_load_matches_reference_sql(spark, data):
+    con = duck(data)
+    assert_same(h.split_published_query(spark, data), con, reference_sql("headline_split_published", shaped=SHAPED))
+    assert_same(h.headlines_load(spark, data), con, reference_sql("headline_article_table", shaped=SHAPED))
+    assert_same(
+        h.rename_metrics_query(spark, data),
+        con,
+        reference_sql("headline_article_table_short_names", table=f"headline_article_table(shaped={SHAPED})"),
+    )
