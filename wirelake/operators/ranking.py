@@ -1,22 +1,12 @@
-"""Ranking operators: top-n, n-th candidate per group, positional keys."""
+"""Ranking operators: top-n reports."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 
 def latest_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows by ``order`` (planned as a single top-n, not a full sort)."""
     return df.orderBy(*order).limit(n)
-
-
-def nth_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], index: int = 0) -> DataFrame:
-    """Row of rank ``index`` (0-based) within each group by ``order``; groups without one drop.
-
-    Groups here are one reply's candidates, a handful of rows each.
-    """
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w) - 1).where(F.col("_rank") == index).drop("_rank")

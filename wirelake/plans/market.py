@@ -17,7 +17,7 @@ from wirelake.operators.ranking import latest_n
 from wirelake.operators.watermark import admit_in_reply_order, marks, rows_after_marks
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.series import MarkedSeriesTable
-from wirelake.sinks.store import append_parquet, materialize, path_exists
+from wirelake.sinks.store import materialize, path_exists
 from wirelake.sources import market as m
 from wirelake.sources.replies import read_table
 
