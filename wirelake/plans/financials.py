@@ -127,8 +127,12 @@ def export_json(
         ),
     }
     for name, df in writes.items():
+        # Each (dataset, ticker) folder holds one chosen page's rows, so hashing on the
+        # partition columns keeps tasks small and writes one file per folder rather than one
+        # per task and folder.
         (
-            df.write.mode("overwrite")
+            df.repartition("dataset", "ticker")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("ignoreNullFields", "false")
             .partitionBy("dataset", "ticker")
