@@ -8,9 +8,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import functions as F
 
 from wirelake.operators.conform import conform
-from wirelake.operators.keyed import first_per_key, last_per_key, unique_insert, upsert
+from wirelake.operators.keyed import first_per_key, last_per_key, unique_insert, upsert, upsert_touched
 from wirelake.operators.lookup import decode
 from wirelake.operators.watermark import admit_in_reply_order, prior_maxima
+from wirelake.sinks.store import VersionedTable, upsert_into
 
 
 def _rows(n=300, seed=3):
@@ -25,6 +26,7 @@ def _rows(n=300, seed=3):
 
 
 SCHEMA = "k string, at timestamp, id int, v double"
+SCHEMA_COLS = ["k", "at", "id", "v"]
 
 
 def test_last_and_first_per_key(spark):
@@ -60,6 +62,44 @@ def test_upsert_is_order_based_and_idempotent(spark):
     assert sorted(map(tuple, t.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
 
 
+
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_touched_upsert_equals_whole_regroup(spark):
+    rows = _rows(400, seed=11)
+    order = ["at", "id"]
+    # Batches overlap in keys (the hot key is in every one), arrive out of order, and the
+    # last one replays an earlier batch with extra copies of its rows.
+    batches = [rows[200:], rows[:120], rows[120:200], rows[:120] + rows[:30]]
+    first = spark.createDataFrame(batches[0], SCHEMA)
+    whole = upsert(None, first, "k", order)
+    touched = last_per_key(first, "k", order)
+    for b in batches[1:]:
+        df = spark.createDataFrame(b, SCHEMA)
+        whole = upsert(whole, df, "k", order)
+        # Rebuilt from its rows each step, as a stored table would be read back.
+        touched = spark.createDataFrame(upsert_touched(touched, df, "k", order).collect(), SCHEMA)
+    assert _sorted(touched) == _sorted(whole)
+    assert _sorted(whole) == _sorted(last_per_key(spark.createDataFrame(rows, SCHEMA), "k", order))
+
+
+def test_upsert_into_broadcast_and_shuffle_paths_agree(spark, scratch):
+    rows = _rows(300, seed=5)
+    order = ["at", "id"]
+    batches = [rows[150:], rows[:150], rows[100:200]]
+    small = VersionedTable(spark, f"{scratch}/small")
+    large = VersionedTable(spark, f"{scratch}/large")
+    for b in batches:
+        df = spark.createDataFrame(b, SCHEMA)
+        upsert_into(small, df, "k", order)
+        upsert_into(large, df, "k", order, max_broadcast_rows=0)
+    expected = _sorted(last_per_key(spark.createDataFrame(rows, SCHEMA), "k", order))
+    assert _sorted(small.read().select(*SCHEMA_COLS)) == expected
+    assert _sorted(large.read().select(*SCHEMA_COLS)) == expected
+    assert small.current_version() == len(batches)
+
 def test_unique_insert_stored_rows_win(spark):
     stored = spark.createDataFrame([("a", datetime(2024, 1, 1), 0, 1.0), (None, datetime(2024, 1, 1), 1, 2.0)], SCHEMA)
     batch = spark.createDataFrame(

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+NULL_IDENTITY = "_null_identity"
+
+
 def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -27,6 +30,17 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return cond
 
 
+def _with_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str] | None) -> DataFrame:
+    """``rows`` plus ``_null_identity``: the identity struct of null-key rows, else null.
+
+    ``keys`` and ``_null_identity`` together name the group a row is collapsed in.
+    """
+    key_is_null = F.lit(False)
+    for k in keys:
+        key_is_null = key_is_null | F.col(k).isNull()
+    return rows.withColumn(NULL_IDENTITY, F.when(key_is_null, F.struct(*(identity or order))))
+
+
 def last_per_key(
     rows: DataFrame,
     key: str | Sequence[str],
@@ -42,12 +56,9 @@ def last_per_key(
     """
     keys = _as_list(key)
     cols = rows.columns
-    key_is_null = F.lit(False)
-    for k in keys:
-        key_is_null = key_is_null | F.col(k).isNull()
-    null_identity = F.when(key_is_null, F.struct(*(identity or order)))
     return (
-        rows.groupBy(*keys, null_identity.alias("_null_identity"))
+        _with_group(rows, keys, order, identity)
+        .groupBy(*keys, NULL_IDENTITY)
         .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
         .select("_row.*")
     )
@@ -81,6 +92,31 @@ def upsert(
     return last_per_key(rows, key, order, identity)
 
 
+def upsert_touched(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    identity: Sequence[str] | None = None,
+) -> DataFrame:
+    """The same table as :func:`upsert`, regrouping only the stored rows the batch touches.
+
+    ``stored`` must hold one row per group (it is a previous upsert's result) and the batch's
+    groups are broadcast, so call this only for a batch whose row count has been checked
+    (:func:`wirelake.sinks.store.upsert_into` does). Stored rows of untouched keys pass
+    through a broadcast anti join without a shuffle; only the touched rows and the batch are
+    grouped.
+    """
+    keys = _as_list(key)
+    group = [*keys, NULL_IDENTITY]
+    marked = _with_group(stored, keys, order, identity)
+    hit = F.broadcast(_with_group(batch, keys, order, identity).select(*group).distinct())
+    cond = null_safe_condition(marked, hit, group)
+    untouched = marked.join(hit, cond, "left_anti").select(*stored.columns)
+    touched = marked.join(hit, cond, "left_semi").select(*stored.columns)
+    return untouched.unionByName(last_per_key(touched.unionByName(batch), keys, order, identity))
+
+
 def unique_insert(
     stored: DataFrame | None,
     batch: DataFrame,

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from wirelake.functions.times import iso_text, parse_rfc822
 from wirelake.functions.urls import authority, publisher_name
-from wirelake.operators.keyed import upsert
 from wirelake.plans.articles import ARTICLE_COLUMNS, LOAD_ORDER, enrich, split_published
 from wirelake.plans.pages import attach_bodies as attach_page_bodies
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.kv import json_value, write_kv
-from wirelake.sinks.store import VersionedTable, append_parquet, materialize
+from wirelake.sinks.store import VersionedTable, append_parquet, materialize, upsert_into
 from wirelake.sources.feeds import feed_items
 from wirelake.sources.replies import read_table
 
@@ -107,7 +106,7 @@ def load_fulltext(items: DataFrame, pages: DataFrame, store_path: str, rejects_p
     with_body = shaped.join(bodies.select(F.col("link").alias("url"), "content"), "url", "left")
     batch = enrich(with_body).select(*LOAD_ORDER, *ARTICLE_COLUMNS)
     table = VersionedTable(spark, store_path)
-    table.write(upsert(table.read(), batch, "title", LOAD_ORDER))
+    upsert_into(table, batch, "title", LOAD_ORDER)
     return table.read()
 
 
@@ -206,7 +205,7 @@ def table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, f"{run_dir(spark, 'upsert')}/articles")
     for batch in _feed_batches(spark, data_dir):
         rows = batch.select("fetched_at", *FEED_ARTICLE_COLUMNS)
-        table.write(upsert(table.read(), rows, "url", LOAD_ORDER))
+        upsert_into(table, rows, "url", LOAD_ORDER)
     return table.read().select(*FEED_ARTICLE_COLUMNS)
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from wirelake.functions.text import sentences, tokens, with_sentence_counts, with_token_counts
 from wirelake.functions.times import parse_iso_instant
-from wirelake.operators.keyed import upsert
 from wirelake.plans.articles import ARTICLE_COLUMNS, LOAD_ORDER, enrich, rename_metrics, split_published
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import VersionedTable, append_parquet
+from wirelake.sinks.store import VersionedTable, append_parquet, upsert_into
 from wirelake.sources.headlines import headline_articles
 from wirelake.sources.quality import json_reply_reason
 from wirelake.sources.replies import read_table
@@ -63,7 +62,7 @@ def load_headlines(replies: DataFrame, store_path: str, rejects_path: str) -> Da
     # Copies of a reply give identical rows with the same load order, which the upsert's
     # grouping collapses, so the replies are not de-duplicated separately.
     batch = shape_articles(headline_articles(replies, dedupe=False))
-    table.write(upsert(table.read(), batch, "title", LOAD_ORDER))
+    upsert_into(table, batch, "title", LOAD_ORDER)
     return table.read()
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.operators.keyed import upsert
 from wirelake.plans import air, feeds, headlines, market, pages, weather
 from wirelake.plans.articles import ARTICLE_COLUMNS, enrich
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import VersionedTable
+from wirelake.sinks.store import VersionedTable, upsert_into
 from wirelake.sources.fetch import fetch, replay_transport
 from wirelake.sources.headlines import headline_articles
 from wirelake.sources.replies import read_table
@@ -36,7 +35,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     rows = shared_article_rows(read_table(spark, data_dir, "headline_replies"), read_table(spark, data_dir, "web_pages"))
     table = VersionedTable(spark, f"{run_dir(spark, 'shared-articles')}/articles")
-    table.write(upsert(table.read(), rows, "title", SHARED_ORDER))
+    upsert_into(table, rows, "title", SHARED_ORDER)
     return table.read().select(*ARTICLE_COLUMNS)
 
 

@@ -7,8 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirelake.operators.keyed import upsert
-from wirelake.sinks.store import VersionedTable
+from wirelake.sinks.store import VersionedTable, upsert_into
 
 
 def json_value(*cols: Column | str) -> Column:
@@ -22,7 +21,7 @@ def write_kv(batch: DataFrame, table: VersionedTable, order: Sequence[str]) -> D
     Writes apply in ``order``; the last write of a key wins, also when an older write is
     landed after a newer one or a batch is replayed. Returns the stored table.
     """
-    table.write(upsert(table.read(), batch.select("key", "value", *order), "key", order))
+    upsert_into(table, batch.select("key", "value", *order), "key", order)
     return table.read()
 
 

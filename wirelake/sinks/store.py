@@ -11,11 +11,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wirelake.operators.keyed import last_per_key, upsert, upsert_touched
 from wirelake.session import shared_dir
 
+# Largest collapsed batch (in rows, one per key) whose keys are broadcast to every task so an
+# upsert regroups only the stored rows it touches; larger batches regroup the whole table.
+UPSERT_BROADCAST_MAX_ROWS = 200_000
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -87,3 +93,30 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def upsert_into(
+    table: VersionedTable,
+    batch: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str],
+    identity: Sequence[str] | None = None,
+    max_broadcast_rows: int = UPSERT_BROADCAST_MAX_ROWS,
+) -> int:
+    """Upsert ``batch`` into ``table`` (see :func:`wirelake.operators.keyed.upsert`).
+
+    The batch is collapsed to one row per key and written once to the shared folder, so it is
+    computed once and its row count is known. A batch of at most ``max_broadcast_rows`` keys
+    regroups only the stored rows it touches (a broadcast anti join passes the rest through
+    unshuffled); a larger one regroups the stored table with it in one shuffle. Returns the
+    new version number.
+    """
+    stored = table.read()
+    if stored is None:
+        return table.write(last_per_key(batch, key, order, identity))
+    collapsed = materialize(last_per_key(batch, key, order, identity), "upsert-batch")
+    if collapsed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        rows = upsert_touched(stored, collapsed, key, order, identity)
+    else:
+        rows = upsert(stored, collapsed, key, order, identity)
+    return table.write(rows)
