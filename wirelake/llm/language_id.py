@@ -140,6 +140,22 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def in_a_known_language(documents: DataFrame, model: LanguageModel, least: float = 0.35) -> DataFrame:
+    """The documents whose language can be told: those with a letter and a score of at least ``least``.
+
+    All columns stay as they are. If no language was learned, every document with a letter stays.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = np.ones(len(batch), bool)
+            for part in text_slices(batch["text"]) if model.languages else ():
+                kept[part.row : part.row + len(part)] = model.decode(gram_profile(part))[1] >= least
+            yield batch.filter(pa.array(kept))
+
+    return documents.where(has_letter("text")).mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from training, by a checksum of its id: about a quarter are."""
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
