@@ -20,7 +20,7 @@ from wirelake.llm.grams import TextSlice, text_slices
 
 UNDETERMINED = "und"
 FEATURES = 2048
-SAMPLE = 12_000
+SAMPLE = 8_000
 _GRAM_STEPS = np.array([40503, 2654435761, 2246822519], np.uint32)
 
 
