@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from wirelake.llm.grams import mix, shingle_sets
 from wirelake.llm.graph import components
+from wirelake.llm.joins import sent_if_small
 from wirelake.llm.set_parts import PartKeys
 from wirelake.sinks.store import materialize
 
@@ -181,7 +182,8 @@ def _blocks(candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFr
 def _links(texts: DataFrame, blocks: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links between similar sets of a block, enough to connect all that are similar."""
     blocks = materialize(blocks, "ngram-blocks")
-    holders = texts.join(blocks.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = materialize(blocks.select("doc_id").distinct(), "ngram-holders")
+    holders = texts.join(sent_if_small(wanted), "doc_id", "left_semi")
     gathered = holders.join(blocks, "doc_id").select("block", "side", "signature", "text")
     gathered = gathered.repartition("block").sortWithinPartitions("block")
     return gathered.mapInArrow(_compare(words, similarity), "a long, b long")
