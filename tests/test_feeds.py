@@ -87,7 +87,7 @@ def test_rfc822_forms(spark):
         "2024-03-01T19:30:00+00:00",
         "2024-07-15T17:00:00+00:00",
         "2024-07-15T16:00:00+00:00",
-        "2024-07-15T20:00:00+00:00",
+        None,  # no weekday
         None,
         None,
     ]

@@ -96,6 +96,12 @@ class _TreeBuilder(HTMLParser):
             if tag in bounds:
                 return
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown section counts as a comment
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
             self._close_until({"p"}, P_SCOPE_BOUNDS)

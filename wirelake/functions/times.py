@@ -23,7 +23,7 @@ RFC822_ZONES = {
 }
 
 _RFC822 = (
-    r"^(?:[A-Za-z]{3}, )?(\d{1,2}) ([A-Za-z]{3}) (\d{4}) (\d{2}:\d{2}:\d{2}) "
+    r"^[A-Za-z]{3}, (\d{1,2}) ([A-Za-z]{3}) (\d{4}) (\d{2}:\d{2}:\d{2}) "
     r"(GMT|UT|Z|EST|EDT|CST|CDT|PST|PDT|[+-]\d{4})$"
 )
 
@@ -42,7 +42,7 @@ def _local(text: Column, pattern: str) -> Column:
 def parse_rfc822(text: Column) -> Column:
     """Instant of an RFC 822 date ``Www, D Mon YYYY HH:mm:ss ZONE``; other text gives null.
 
-    The weekday is ignored; zone names map to fixed offsets.
+    The weekday must be there but need not be right; zone names map to fixed offsets.
     """
     zone = F.regexp_extract(text, _RFC822, 5)
     zone_map = F.create_map(*[x for k, v in RFC822_ZONES.items() for x in (F.lit(k), F.lit(v))])

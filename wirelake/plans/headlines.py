@@ -13,7 +13,7 @@ from wirelake.functions.text import sentences, tokens, with_sentence_counts, wit
 from wirelake.functions.times import parse_iso_instant
 from wirelake.plans.articles import ARTICLE_COLUMNS, LOAD_ORDER, enrich, rename_metrics, split_published
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import VersionedTable, append_parquet, upsert_into
+from wirelake.sinks.store import VersionedTable, append_new, upsert_into
 from wirelake.sources.headlines import headline_articles
 from wirelake.sources.quality import json_reply_reason
 from wirelake.sources.replies import read_table
@@ -57,7 +57,7 @@ def load_headlines(replies: DataFrame, store_path: str, rejects_path: str) -> Da
     table (with its load-order columns). Re-running on the same replies changes nothing.
     """
     spark = replies.sparkSession
-    append_parquet(headline_rejects(replies), rejects_path)
+    append_new(headline_rejects(replies), rejects_path, "request_id")
     table = VersionedTable(spark, store_path)
     # Copies of a reply give identical rows with the same load order, which the upsert's
     # grouping collapses, so the replies are not de-duplicated separately.

@@ -86,24 +86,31 @@ def load_prices(replies: DataFrame, store_path: str) -> DataFrame:
     maxima = m.price_reply_maxima(replies)
     admitted = admit_in_reply_order(rows, ["ticker"], REPLY_ORDER, stored=marks_before, reply_maxima=maxima)
     table.append(admitted.select(*PRICE_COLUMNS), marks_before)
-    return table.read()
+    stored = table.read()
+    return stored if stored is not None else admitted.select(*PRICE_COLUMNS).limit(0)
 
 
 def load_rates(replies: DataFrame, store_root: str) -> dict[str, DataFrame]:
-    """Append newly admitted rates to one store per series; return the stores by series."""
+    """Append newly admitted rates to one store per series; return the stores by series.
+
+    Each store also says how far its series has come, so a run that died between two writes is
+    completed by the next one.
+    """
     spark = replies.sparkSession
-    stored = _read_or_none(spark, f"{store_root}/all")
+    schema = "series string, date date, value double"
+    paths = {name: f"{store_root}/{name}" for name in ("treasury_yield", "inflation")}
+    begun = [path for path in paths.values() if path_exists(spark, path)]
+    stored = spark.read.schema(schema).parquet(*begun) if begun else None
     # Copies of a reply collapse in the per-(series, date) first row below.
     rows = m.percent_series(replies, dedupe=False)
     maxima = m.rate_reply_maxima(replies)
     admitted = admit_in_reply_order(rows, ["series"], REPLY_ORDER, stored=stored, reply_maxima=maxima)
     admitted = first_per_key(admitted, ["series", "date"], ["fetched_at", "request_id", "pos"])
     admitted = materialize(admitted.select("series", "date", "value"), "rates")
-    admitted.write.mode("append").parquet(f"{store_root}/all")
     out = {}
-    for name in ("treasury_yield", "inflation"):
-        admitted.where(F.col("series") == name).write.mode("append").parquet(f"{store_root}/{name}")
-        out[name] = spark.read.parquet(f"{store_root}/{name}")
+    for name, path in paths.items():
+        admitted.where(F.col("series") == name).write.mode("append").parquet(path)
+        out[name] = spark.read.schema(schema).parquet(path)
     return out
 
 

@@ -164,10 +164,17 @@ def link_replies(replies: DataFrame, index: int = 0, country: str | None = None)
     obs = replies.where(F.col("endpoint").isin("weather", "forecast")).select(
         "request_id", "endpoint", F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"), "fetched_at"
     ).distinct()
+    # Only observations of the same or the next window's length of time can match, so a place that
+    # is polled very often does not pair all its polls.
+    span = 60 * LINK_WINDOW_MINUTES
+    slot = F.floor(F.unix_timestamp("geo_at") / span)
+    chosen = chosen.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    obs = obs.withColumn("o_slot", F.floor(F.unix_timestamp("fetched_at") / span))
     window_end = F.col("geo_at") + F.expr(f"INTERVAL {LINK_WINDOW_MINUTES} MINUTES")
     cond = (
         (obs["o_lat"] == chosen["lat"])
         & (obs["o_lon"] == chosen["lon"])
+        & (obs["o_slot"] == chosen["slot"])
         & (obs["fetched_at"] >= chosen["geo_at"])
         & (obs["fetched_at"] <= window_end)
     )

@@ -83,6 +83,13 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
+def append_new(df: DataFrame, path: str, key: str) -> None:
+    """Append the rows of ``df`` whose ``key`` the Parquet table at ``path`` does not hold yet."""
+    if path_exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.schema(df.schema).parquet(path).select(key), key, "left_anti").select(*df.columns)
+    append_parquet(df, path)
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Write ``df`` once to a new Parquet folder in the shared folder and read it back.
 

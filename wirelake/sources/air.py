@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.functions.times import loose_instant_ntz
+from wirelake.sources.quality import opens_json_object
 from wirelake.sources.replies import distinct_replies
 
 CATALOG_LEVELS = {"countries": "country", "states": "state", "cities": "city"}
@@ -33,7 +34,7 @@ def success_replies(replies: DataFrame, endpoints: list[str], data_kind: str) ->
     ok = (
         F.col("endpoint").isin(*endpoints)
         & body.isNotNull()
-        & F.ltrim(body).startswith("{")
+        & opens_json_object(body)
         & (F.try_variant_get(v, "$.status", "string") == "success")
         & F.try_variant_get(v, "$.data", data_kind).isNotNull()
     )

@@ -144,11 +144,11 @@ def statement_rows(pages: DataFrame) -> DataFrame:
         return F.struct(
             r["path"][3].alias("pos"),
             lines(r["text"]).alias("l"),
-            F.slice(lines(head["text"]), 3, 1_000_000).alias("periods"),
+            F.slice(lines(head["text"]), F.lit(3), F.size(lines(head["text"]))).alias("periods"),
         )
 
     rows = x.select("page_id", "ticker", "dataset", "fetched_at", F.inline(F.transform("x.rows", row)))
-    values = F.slice(F.col("l"), 3, 1_000_000)
+    values = F.slice("l", F.lit(3), F.size("l"))
     return rows.select(
         "page_id",
         "ticker",

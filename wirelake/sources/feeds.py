@@ -16,13 +16,15 @@ ITEM_SCHEMA = "title STRING, link STRING, description STRING, pubDate STRING, gu
 FEED_SCHEMA = f"channel STRUCT<item: ARRAY<STRUCT<{ITEM_SCHEMA}>>>"
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
-_RSS_START = r"^\s*(<\?xml[^>]*\?>\s*)?<rss[\s>]"
+_BETWEEN = r"(?:\s+|<!--.*?-->)*+"
+_RSS_START = rf"(?s)^\x{{FEFF}}?\s*(?:<\?xml[^>]*\?>)?{_BETWEEN}<rss[\s>]"
+_RSS_END = rf"(?s)</rss\s*>{_BETWEEN}$"
 
 
 def is_rss_document(body: Column) -> Column:
-    """True for text that opens with an ``<rss>`` root (after an optional declaration) and
-    ends with its closing tag; cut bodies and other documents are not feeds."""
-    return body.isNotNull() & body.rlike(_RSS_START) & F.rtrim(body).endswith("</rss>")
+    """True for text that opens with an ``<rss>`` root and ends with its closing tag, whatever
+    white space and comments lie around it (and a declaration before it); cut bodies and other documents are not feeds."""
+    return body.isNotNull() & body.rlike(_RSS_START) & body.rlike(_RSS_END)
 
 
 def feed_items(replies: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -39,7 +41,7 @@ def feed_items(replies: DataFrame, dedupe: bool = True) -> DataFrame:
         "request_id",
         "feed_url",
         "fetched_at",
-        F.from_xml("body", FEED_SCHEMA, XML_OPTIONS).getField("channel").getField("item").alias("items"),
+        F.from_xml(F.regexp_replace("body", r"^[\x{FEFF}\s]+", ""), FEED_SCHEMA, XML_OPTIONS).getField("channel").getField("item").alias("items"),
     )
     return parsed.select(
         "request_id", "feed_url", "fetched_at", F.posexplode("items").alias("pos", "i")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirelake.sources.quality import opens_json_object
 from wirelake.sources.replies import distinct_replies
 
 ARTICLE_FIELDS = "title STRING, description STRING, content STRING, url STRING, image STRING, publishedAt STRING, source STRUCT<name: STRING, url: STRING>"
@@ -17,7 +18,7 @@ def usable_headline_replies(replies: DataFrame) -> DataFrame:
     parsed = F.try_parse_json(body)
     is_array = F.try_variant_get(parsed, "$.articles", "array<variant>").isNotNull()
     return replies.where(
-        body.isNotNull() & F.ltrim(body).startswith("{") & parsed.isNotNull() & F.coalesce(is_array, F.lit(False))
+        body.isNotNull() & opens_json_object(body) & parsed.isNotNull() & F.coalesce(is_array, F.lit(False))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from wirelake.functions.times import compact_local, date_or_datetime_local, iso_date
-from wirelake.sources.quality import json_reply_reason
+from wirelake.sources.quality import json_reply_reason, opens_json_object
 from wirelake.sources.replies import distinct_replies
 
 DAILY = "TIME_SERIES_DAILY"
@@ -111,7 +111,7 @@ def usable(replies: DataFrame, function: str | tuple[str, ...], dedupe: bool = T
     """
     funcs = (function,) if isinstance(function, str) else function
     body = F.col("body")
-    picked = replies.where(F.col("function").isin(*funcs) & body.isNotNull() & F.ltrim(body).startswith("{"))
+    picked = replies.where(F.col("function").isin(*funcs) & body.isNotNull() & opens_json_object(body))
     picked = picked.select("request_id", "function", "symbol", "fetched_at", "body")
     picked = picked.where(F.try_parse_json(body).isNotNull() & complete_reply(F.col("function"), body))
     return distinct_replies(picked) if dedupe else picked
@@ -156,7 +156,7 @@ def _usable_unique(replies: DataFrame, function: str | tuple[str, ...]) -> DataF
     """
     funcs = (function,) if isinstance(function, str) else function
     body = F.col("body")
-    picked = replies.where(F.col("function").isin(*funcs) & body.isNotNull() & F.ltrim(body).startswith("{"))
+    picked = replies.where(F.col("function").isin(*funcs) & body.isNotNull() & opens_json_object(body))
     picked = picked.select("request_id", "function", "fetched_at", "body")
     return picked.where(F.try_parse_json(body).isNotNull() & complete_reply(F.col("function"), body))
 
@@ -185,6 +185,11 @@ def rate_reply_maxima(replies: DataFrame) -> DataFrame:
     return r.select("series", "request_id", "fetched_at", F.array_max(usable_dates).alias("_reply_max"))
 
 
+def decimal(text: Column) -> Column:
+    """The number that a text holds in decimal digits; null for any other text, NaN and Infinity included."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def percent_series(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """Dated fractional rates of treasury-yield and inflation replies.
 
@@ -197,7 +202,7 @@ def percent_series(replies: DataFrame, dedupe: bool = True) -> DataFrame:
         F.posexplode(F.from_json("body", RATE_SCHEMA).getField("data")).alias("pos", "e"),
     )
     value = F.col("e.value")
-    number = value.try_cast("double")
+    number = decimal(value)
     return r.where((value == ".") | number.isNotNull()).select(
         "request_id",
         "fetched_at",
@@ -269,8 +274,8 @@ def news_ticker_sentiment(items: DataFrame) -> DataFrame:
         "title",
         "time_published",
         F.col("t.ticker").alias("ticker"),
-        F.col("t.relevance_score").try_cast("double").alias("relevance_score"),
-        F.col("t.ticker_sentiment_score").try_cast("double").alias("ticker_sentiment_score"),
+        decimal(F.col("t.relevance_score")).alias("relevance_score"),
+        decimal(F.col("t.ticker_sentiment_score")).alias("ticker_sentiment_score"),
         F.col("t.ticker_sentiment_label").alias("ticker_sentiment_label"),
     )
 
@@ -292,7 +297,7 @@ def news_topics(items: DataFrame) -> DataFrame:
         "title",
         "time_published",
         F.col("t.topic").alias("topic"),
-        F.col("t.relevance_score").try_cast("double").alias("relevance_score"),
+        decimal(F.col("t.relevance_score")).alias("relevance_score"),
     )
 
 
@@ -330,15 +335,16 @@ def market_requests(params: DataFrame) -> DataFrame:
     Daily prices ask for the compact series of one symbol; news sentiment asks for the
     latest 50 technology articles about the tickers published in the day before ``as_of``;
     treasury yield asks for the daily 3-month rate; inflation takes no parameters.
-    Symbols are sent upper-case. Any other function gives a null url.
+    Symbols are sent upper-case. Any other function, or a missing symbol or time where one is
+    needed, gives a null url.
     """
     f = F.col("function")
     symbol = F.upper(F.col("symbol"))
     since = F.date_format(F.col("as_of") - F.expr("INTERVAL 1 DAY"), "yyyyMMdd'T'HHmm")
     url = (
-        F.when(f == DAILY, F.format_string(f"{BASE_URL}?function={DAILY}&symbol=%s&outputsize=compact", symbol))
+        F.when((f == DAILY) & symbol.isNotNull(), F.format_string(f"{BASE_URL}?function={DAILY}&symbol=%s&outputsize=compact", symbol))
         .when(
-            f == NEWS,
+            (f == NEWS) & symbol.isNotNull() & since.isNotNull(),
             F.format_string(
                 f"{BASE_URL}?function={NEWS}&tickers=%s&topics=technology&time_from=%s&sort=LATEST&limit=50",
                 symbol,

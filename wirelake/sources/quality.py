@@ -16,6 +16,11 @@ ERROR_OBJECT = "error_object"
 MISSING_FIELD = "missing_field"
 
 
+def opens_json_object(body: Column) -> Column:
+    """True for text whose first character after white space is ``{``; valid JSON of this kind is an object."""
+    return F.coalesce(body.rlike(r"^\s*\{"), F.lit(False))
+
+
 def json_member(variant: Column, name: str) -> Column:
     """The member ``name`` of a parsed JSON object as a variant (SQL null when absent)."""
     escaped = name.replace("'", "\\'")
@@ -41,7 +46,7 @@ def json_reply_reason(
     ``complete`` (a condition on the parsed body held in column ``_v``) being false.
     """
     parsed = F.try_parse_json(body)
-    is_object = F.ltrim(body).startswith("{")
+    is_object = opens_json_object(body)
     err = F.lit(False)
     for m in error_members:
         err = err | has_member(parsed, m)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.functions.times import epoch_seconds_ntz
+from wirelake.sources.quality import opens_json_object
 from wirelake.sources.replies import distinct_replies
 
 # Condition icons live at ICON_PREFIX + code + ICON_SUFFIX.
@@ -183,7 +184,7 @@ def _common(o: str) -> list[Column]:
 def current_records(replies: DataFrame) -> DataFrame:
     """One nested record per complete current-weather reply."""
     p = _parsed(replies.where(F.col("endpoint") == "weather"))
-    p = p.where(F.ltrim("body").startswith("{"))
+    p = p.where(opens_json_object(F.col("body")))
     o = p.select("request_id", "fetched_at", F.from_json("body", CURRENT_SCHEMA).alias("o"))
     o = o.where(has_all(F.col("o"), CURRENT_REQUIRED))
     return o.select(

@@ -19,6 +19,8 @@ from wirelake.sinks.series import MarkedSeriesTable
 from wirelake.sinks.store import VersionedTable, path_exists
 from wirelake.sources import air
 from wirelake.sources.feeds import feed_items
+from wirelake.sources.market import daily_prices
+from wirelake.sources.replies import read_table
 
 
 def landed_stream(
@@ -96,7 +98,8 @@ def air_stream(stream: DataFrame, root: str, available_now: bool = True) -> Stre
                 touched = F.col("pollution_date").isin([d for d in dates if d is not None])
                 if None in dates:
                     touched = touched | F.col("pollution_date").isNull()
-                stored = spark.read.parquet(table).where(touched).select("request_id", "rec_pos", "pollution_date")
+                # A first batch without readings leaves a folder without files, so the schema is given.
+                stored = spark.read.schema(rows.schema).parquet(table).where(touched).select("request_id", "rec_pos", "pollution_date")
                 cond = (
                     (rows["request_id"] == stored["request_id"])
                     & (rows["rec_pos"] == stored["rec_pos"])
@@ -141,7 +144,10 @@ def headline_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price store after streaming every landed quote-service reply."""
     root = _run(spark, data_dir, "market_replies", price_stream, "price-stream")
-    return MarkedSeriesTable(spark, f"{root}/prices", ["ticker"]).read().select(*PRICE_COLUMNS)
+    stored = MarkedSeriesTable(spark, f"{root}/prices", ["ticker"]).read()
+    if stored is None:  # no price was admitted
+        stored = daily_prices(read_table(spark, data_dir, "market_replies")).limit(0)
+    return stored.select(*PRICE_COLUMNS)
 
 
 def air_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
