@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wirelake.llm.grams import mix, shingle_sets
 from wirelake.llm.graph import components
@@ -34,7 +35,12 @@ CELL = 100
 
 
 def ngram_groups(
-    documents: DataFrame, words: int = 5, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    words: int = 5,
+    similarity: float = 0.8,
+    spare: float = 0.25,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The group of similar documents that each document belongs to.
 
@@ -43,10 +49,11 @@ def ngram_groups(
     group. Returns one row per input row: ``doc_id``, ``n_shingles`` (size of the set) and
     ``component_id`` (smallest id of the group). A shorter text counts as one n-gram; a null text
     or one without words has an empty set and stays alone. Exact copies and repeated rows fall
-    into one group. Other columns are ignored.
+    into one group. Other columns are ignored. ``spare`` adds keys so that crowded ones can be left
+    out; it changes the cost, not the result.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    sets = materialize(texts.mapInArrow(_describe(words, similarity), _DESCRIBED), "ngram-sets")
+    sets = materialize(texts.mapInArrow(_describe(words, similarity, spare), _DESCRIBED), "ngram-sets")
     groups = components(_links(texts, _blocks(_candidates(sets, similarity), sets, similarity), words, similarity))
     labelled = (
         sets.select("doc_id", "n_shingles", "signature")
@@ -61,18 +68,20 @@ def ngram_groups(
     )
 
 
-_DESCRIBED = "doc_id long, n_shingles long, signature long, keys array<long>, histogram binary"
+_DESCRIBED = "doc_id long, n_shingles long, signature long, keys array<long>, spare int, histogram binary"
 
 
-def _describe(words: int, similarity: float):
+def _describe(words: int, similarity: float, spare: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part_keys = PartKeys(similarity)
+        part_keys = PartKeys(similarity, spare)
         for batch in batches:
-            sizes, signatures, keys, histograms = [], [], [], []
+            sizes, signatures, keys, spares, histograms = [], [], [], [], []
             for found in shingle_sets(batch["text"], words):
                 sizes.append(len(found))
                 signatures.append(signature(found))
-                keys.append(part_keys(found))
+                own_keys, may_leave = part_keys(found)
+                keys.append(own_keys)
+                spares.append(may_leave)
                 counts = np.bincount((found & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS)
                 histograms.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
@@ -82,9 +91,10 @@ def _describe(words: int, similarity: float):
                     pa.array(sizes, pa.int64()),
                     pa.array(signatures, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))),
+                    pa.array(spares, pa.int32()),
                     pa.array(histograms, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "signature", "keys", "histogram"],
+                ["doc_id", "n_shingles", "signature", "keys", "spare", "histogram"],
             )
 
     return run
@@ -103,7 +113,11 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     rows = keyed.join(met.select("key", "low"), "key").distinct()
     rows = materialize(rows, "ngram-keys")
     sizes = materialize(rows.groupBy("key").agg(F.count("*").alias("members")), "ngram-key-sizes")
-    crowded = rows.join(sizes.where(F.col("members") > SMALL_KEY), "key", "left_semi").where("signature <> low")
+    crowded = rows.join(sizes.where(F.col("members") > SMALL_KEY), "key")
+    most = Window.partitionBy("signature").orderBy(F.desc("members"), "key")
+    spares = sets.where("size(keys) > 0").groupBy("signature").agg(F.min("spare").alias("spare"))
+    crowded = crowded.withColumn("place", F.row_number().over(most)).join(spares, "signature")
+    crowded = crowded.where("place > spare and signature <> low")
     few = rows.join(sizes.where(F.col("members") <= SMALL_KEY), "key", "left_semi").drop("low")
     other = few.select("key", F.col("signature").alias("b"), F.col("n_shingles").alias("m"))
     pairs = (
@@ -313,4 +327,4 @@ class PrefixTree:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word n-grams."""
-    return ngram_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, similarity=0.9)
+    return ngram_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), words=3, similarity=0.9, spare=0.06)
