@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import pathlib
 import random
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from wirelake.operators.conform import conform
-from wirelake.operators.keyed import first_per_key, last_per_key, unique_insert, upsert, upsert_touched
+from wirelake.operators.keyed import first_per_key, last_per_key, unique_insert
 from wirelake.operators.lookup import decode
 from wirelake.operators.watermark import admit_in_reply_order, prior_maxima
-from wirelake.sinks.store import VersionedTable, upsert_into
+from wirelake.sinks.store import KeyedTable
 
 
 def _rows(n=300, seed=3):
@@ -49,56 +51,48 @@ def test_last_and_first_per_key(spark):
     assert {r.k: (r.at, r.id, r.v) for r in got_first if r.k is not None} == first
 
 
-def test_upsert_is_order_based_and_idempotent(spark):
-    rows = _rows()
-    late = [r for r in rows if r[1] >= datetime(2024, 1, 5)]
-    early = [r for r in rows if r[1] < datetime(2024, 1, 5)]
-    order = ["at", "id"]
-    whole = upsert(None, spark.createDataFrame(rows, SCHEMA), "k", order)
-    # Later batch first, then the earlier one, then a replay of the later one.
-    t = upsert(None, spark.createDataFrame(late, SCHEMA), "k", order)
-    t = upsert(t, spark.createDataFrame(early, SCHEMA), "k", order)
-    t = upsert(t, spark.createDataFrame(late, SCHEMA), "k", order)
-    assert sorted(map(tuple, t.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
-
-
-
 def _sorted(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    return sorted(map(tuple, df.select(*SCHEMA_COLS).collect()), key=repr)
 
 
-def test_touched_upsert_equals_whole_regroup(spark):
+def test_keyed_table_is_the_same_for_any_split_and_order(spark, scratch):
     rows = _rows(400, seed=11)
     order = ["at", "id"]
+    expected = _sorted(last_per_key(spark.createDataFrame(rows, SCHEMA), "k", order))
     # Batches overlap in keys (the hot key is in every one), arrive out of order, and the
     # last one replays an earlier batch with extra copies of its rows.
-    batches = [rows[200:], rows[:120], rows[120:200], rows[:120] + rows[:30]]
-    first = spark.createDataFrame(batches[0], SCHEMA)
-    whole = upsert(None, first, "k", order)
-    touched = last_per_key(first, "k", order)
-    for b in batches[1:]:
-        df = spark.createDataFrame(b, SCHEMA)
-        whole = upsert(whole, df, "k", order)
-        # Rebuilt from its rows each step, as a stored table would be read back.
-        touched = spark.createDataFrame(upsert_touched(touched, df, "k", order).collect(), SCHEMA)
-    assert _sorted(touched) == _sorted(whole)
-    assert _sorted(whole) == _sorted(last_per_key(spark.createDataFrame(rows, SCHEMA), "k", order))
-
-
-def test_upsert_into_broadcast_and_shuffle_paths_agree(spark, scratch):
-    rows = _rows(300, seed=5)
-    order = ["at", "id"]
-    batches = [rows[150:], rows[:150], rows[100:200]]
-    small = VersionedTable(spark, f"{scratch}/small")
-    large = VersionedTable(spark, f"{scratch}/large")
-    for b in batches:
-        df = spark.createDataFrame(b, SCHEMA)
-        upsert_into(small, df, "k", order)
-        upsert_into(large, df, "k", order, max_broadcast_rows=0)
-    expected = _sorted(last_per_key(spark.createDataFrame(rows, SCHEMA), "k", order))
-    assert _sorted(small.read().select(*SCHEMA_COLS)) == expected
-    assert _sorted(large.read().select(*SCHEMA_COLS)) == expected
-    assert small.current_version() == len(batches)
+    table = KeyedTable(spark, f"{scratch}/table", "k", order)
+    assert table.read() is None
+    for i, batch in enumerate([rows[200:], rows[:120], rows[120:200], rows[:120] + rows[:30]]):
+        table.upsert(spark.createDataFrame(batch, SCHEMA))
+        if i == 1:
+            table.compact()
+    assert _sorted(table.read()) == expected
+    table.compact()
+    assert _sorted(table.read()) == expected
+
+
+def test_keyed_table_takes_an_empty_batch_and_skips_unfinished_folders(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/table", "k", ["at", "id"])
+    assert table.upsert(spark.createDataFrame([], SCHEMA)).count() == 0
+    table.upsert(spark.createDataFrame([("a", datetime(2024, 1, 1), 1, 1.0)], SCHEMA))
+    # A run that died while it wrote leaves a folder without the marker of completion.
+    os.makedirs(f"{scratch}/table/batch=000003")
+    table.upsert(spark.createDataFrame([("a", datetime(2024, 1, 2), 2, None)], SCHEMA))
+    assert _sorted(table.read()) == [("a", datetime(2024, 1, 2), 2, None)]
+
+
+def test_a_small_load_writes_little(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/table", "id", ["at"])
+    table.upsert(spark.createDataFrame(_rows(20_000), SCHEMA))
+    table.upsert(spark.createDataFrame(_rows(3), SCHEMA))
+
+    def size(folder):
+        return sum(f.stat().st_size for f in pathlib.Path(folder).glob("*.parquet"))
+
+    assert size(f"{scratch}/table/batch=000002") * 20 < size(f"{scratch}/table/batch=000001")
+    assert table.read().count() == 20_000
+
 
 def test_unique_insert_stored_rows_win(spark):
     stored = spark.createDataFrame([("a", datetime(2024, 1, 1), 0, 1.0), (None, datetime(2024, 1, 1), 1, 2.0)], SCHEMA)

@@ -9,7 +9,7 @@ from wirelake.plans import feeds as fd
 from wirelake.plans import headlines as h
 from wirelake.plans import market as mk
 from wirelake.plans.articles import ARTICLE_COLUMNS
-from wirelake.sinks.store import VersionedTable
+from wirelake.sinks.store import KeyedTable
 from wirelake.streaming import jobs as sj
 
 
@@ -36,7 +36,7 @@ def _run_in_steps(spark, replies, landing, job, root):
 def test_headline_stream_equals_batch(spark, sf001, scratch):
     replies = spark.read.parquet(f"{sf001}/headline_replies.parquet")
     _run_in_steps(spark, replies, f"{scratch}/landing", sj.headline_stream, f"{scratch}/out")
-    got = VersionedTable(spark, f"{scratch}/out/articles").read().select(*ARTICLE_COLUMNS)
+    got = h.article_table(spark, f"{scratch}/out/articles").read().select(*ARTICLE_COLUMNS)
     assert rows_of(got) == rows_of(h.headlines_load(spark, sf001))
 
 
@@ -65,5 +65,5 @@ def test_price_stream_stores_each_day_once(spark, sf001, scratch):
 def test_feed_kv_stream_equals_batch(spark, sf001, scratch):
     replies = spark.read.parquet(f"{sf001}/feed_replies.parquet")
     _run_in_steps(spark, replies, f"{scratch}/landing", sj.feed_kv_stream, f"{scratch}/out")
-    got = VersionedTable(spark, f"{scratch}/out/kv").read().select("key", "value")
+    got = KeyedTable(spark, f"{scratch}/out/kv", "key", fd.LOAD_ORDER).read().select("key", "value")
     assert rows_of(got) == rows_of(fd.kv_write(spark, sf001))

@@ -75,48 +75,6 @@ def first_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[str
     )
 
 
-def upsert(
-    stored: DataFrame | None,
-    batch: DataFrame,
-    key: str | Sequence[str],
-    order: Sequence[str],
-    identity: Sequence[str] | None = None,
-) -> DataFrame:
-    """The stored table after upserting ``batch`` on ``key``.
-
-    A batch row replaces the stored row with an equal key in every column, nulls included;
-    within the stored rows and the batch the last row by ``order`` wins, so replaying a batch
-    or landing batches out of order gives the same table. Null keys never conflict.
-    """
-    rows = batch if stored is None else stored.unionByName(batch)
-    return last_per_key(rows, key, order, identity)
-
-
-def upsert_touched(
-    stored: DataFrame,
-    batch: DataFrame,
-    key: str | Sequence[str],
-    order: Sequence[str],
-    identity: Sequence[str] | None = None,
-) -> DataFrame:
-    """The same table as :func:`upsert`, regrouping only the stored rows the batch touches.
-
-    ``stored`` must hold one row per group (it is a previous upsert's result) and the batch's
-    groups are broadcast, so call this only for a batch whose row count has been checked
-    (:func:`wirelake.sinks.store.upsert_into` does). Stored rows of untouched keys pass
-    through a broadcast anti join without a shuffle; only the touched rows and the batch are
-    grouped.
-    """
-    keys = _as_list(key)
-    group = [*keys, NULL_IDENTITY]
-    marked = _with_group(stored, keys, order, identity)
-    hit = F.broadcast(_with_group(batch, keys, order, identity).select(*group).distinct())
-    cond = null_safe_condition(marked, hit, group)
-    untouched = marked.join(hit, cond, "left_anti").select(*stored.columns)
-    touched = marked.join(hit, cond, "left_semi").select(*stored.columns)
-    return untouched.unionByName(last_per_key(touched.unionByName(batch), keys, order, identity))
-
-
 def unique_insert(
     stored: DataFrame | None,
     batch: DataFrame,

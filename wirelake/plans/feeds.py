@@ -18,7 +18,7 @@ from wirelake.plans.articles import ARTICLE_COLUMNS, LOAD_ORDER, enrich, split_p
 from wirelake.plans.pages import attach_bodies as attach_page_bodies
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.kv import json_value, write_kv
-from wirelake.sinks.store import VersionedTable, append_parquet, materialize, upsert_into
+from wirelake.sinks.store import KeyedTable, append_parquet, materialize
 from wirelake.sources.feeds import feed_items
 from wirelake.sources.replies import read_table
 
@@ -94,7 +94,6 @@ def temporal_to_iso(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 def load_fulltext(items: DataFrame, pages: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
     """Upsert full-text feed items, with bodies from fetched pages, into the article table."""
-    spark = items.sparkSession
     bodies = materialize(attach_page_bodies(items.select(F.col("link")), pages), "bodies")
     append_parquet(
         bodies.where(F.col("content").isNull()).select(
@@ -105,9 +104,7 @@ def load_fulltext(items: DataFrame, pages: DataFrame, store_path: str, rejects_p
     shaped = shape_feed_articles(items).drop("content")
     with_body = shaped.join(bodies.select(F.col("link").alias("url"), "content"), "url", "left")
     batch = enrich(with_body).select(*LOAD_ORDER, *ARTICLE_COLUMNS)
-    table = VersionedTable(spark, store_path)
-    upsert_into(table, batch, "title", LOAD_ORDER)
-    return table.read()
+    return KeyedTable(items.sparkSession, store_path, "title", LOAD_ORDER).upsert(batch)
 
 
 def rates_records(items: DataFrame) -> DataFrame:
@@ -170,8 +167,7 @@ def rss_kv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     items = feed_items(read_table(spark, data_dir, REPLIES), dedupe=False).where(
         F.col("feed_url").contains(RATES_FEED_MARK)
     )
-    table = VersionedTable(spark, f"{run_dir(spark, 'rates-kv')}/kv")
-    return write_kv(rates_records(items), table, LOAD_ORDER).select("key", "value")
+    return write_kv(rates_records(items), f"{run_dir(spark, 'rates-kv')}/kv", LOAD_ORDER).select("key", "value")
 
 
 def kv_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +178,7 @@ def kv_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prepare(spark)
     items = feed_items(read_table(spark, data_dir, REPLIES), dedupe=False)
-    table = VersionedTable(spark, f"{run_dir(spark, 'links-kv')}/kv")
-    return write_kv(link_records(items), table, LOAD_ORDER).select("key", "value")
+    return write_kv(link_records(items), f"{run_dir(spark, 'links-kv')}/kv", LOAD_ORDER).select("key", "value")
 
 
 def _feed_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -202,10 +197,9 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed articles upserted on url in two batches; the last row per url wins."""
-    table = VersionedTable(spark, f"{run_dir(spark, 'upsert')}/articles")
+    table = KeyedTable(spark, f"{run_dir(spark, 'upsert')}/articles", "url", LOAD_ORDER)
     for batch in _feed_batches(spark, data_dir):
-        rows = batch.select("fetched_at", *FEED_ARTICLE_COLUMNS)
-        upsert_into(table, rows, "url", LOAD_ORDER)
+        table.upsert(batch.select("fetched_at", *FEED_ARTICLE_COLUMNS))
     return table.read().select(*FEED_ARTICLE_COLUMNS)
 
 

@@ -19,6 +19,8 @@ WATCHLIST = "watchlist"
 PAGES = "company_pages"
 
 EXPORT_SCHEMA = "item STRING, period STRING, value STRING, dataset STRING, ticker STRING"
+COMPETITOR_SCHEMA = "pos INT, name STRING, chg STRING, market_cap STRING, dataset STRING, ticker STRING"
+KEY_DATA_SCHEMA = "pos INT, label STRING, value STRING, dataset STRING, ticker STRING"
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -150,6 +152,31 @@ def read_statement_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).json(folder).select("ticker", "dataset", "item", "period", "value")
 
 
+def read_facts(spark: SparkSession, root: str) -> DataFrame:
+    """All datasets exported by :func:`export_json` as one long table of facts.
+
+    A statement's record is its period, a competitor's its name, and key data are recorded under the
+    upper-cased ticker. Of repeated names and labels the last on the page counts.
+    """
+    key = ["ticker", "dataset", "record", "field"]
+    statements = read_statement_export(spark, f"{root}/statements").select(
+        "ticker", "dataset", F.col("period").alias("record"), F.col("item").alias("field"), "value"
+    )
+    comps = spark.read.schema(COMPETITOR_SCHEMA).json(f"{root}/comps").select(
+        "ticker",
+        "dataset",
+        "pos",
+        F.col("name").alias("record"),
+        F.explode(F.create_map(F.lit("Percentage Change"), "chg", F.lit("Market Capitalization"), "market_cap")).alias(
+            "field", "value"
+        ),
+    )
+    labels = spark.read.schema(KEY_DATA_SCHEMA).json(f"{root}/key_data").where(F.col("label").isNotNull()).select(
+        "ticker", "dataset", "pos", F.upper("ticker").alias("record"), F.col("label").alias("field"), "value"
+    )
+    return statements.unionByName(comps.unionByName(labels).groupBy(*key).agg(F.max_by("value", "pos").alias("value")))
+
+
 # ---- queries over watchlist and company_pages ---------------------------------------------
 
 
@@ -213,23 +240,21 @@ def statement_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return statement_grid_for(pages)
 
 
-def statement_wide(spark: SparkSession, data_dir: str, dataset: str = "fin_is") -> DataFrame:
-    """One row per company and period of its latest ``dataset`` page, one column per item.
+def statement_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per company, statement and period of the latest pages, one column per line item.
 
-    Item names become column names, so they are gathered first (a statement has a bounded
-    set of line items) and passed to the pivot explicitly.
+    Spark bounds the number of columns that a pivot may make (``spark.sql.pivotMaxValues``).
     """
     _, pages = _tables(spark, data_dir)
-    latest = pages.where(F.col("dataset") == dataset).groupBy("ticker").agg(
+    latest = pages.where(F.col("dataset").startswith("fin_")).groupBy("ticker", "dataset").agg(
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
     )
-    g = statement_grid_for(pages.join(latest.select("page_id"), "page_id", "left_semi"))
-    items = sorted(r["item"] for r in g.select("item").distinct().collect())
+    grids = materialize(statement_grid_for(pages.join(latest.select("page_id"), "page_id", "left_semi")), "grids")
     return (
-        g.withColumn("Company", F.upper("ticker"))
-        .groupBy("Company", "period")
-        .pivot("item", items)
-        .agg(F.first("value"))
+        grids.withColumn("Company", F.upper("ticker"))
+        .groupBy("Company", "dataset", "period")
+        .pivot("item")
+        .agg(F.max_by("value", "page_id"))
     )
 
 
@@ -240,9 +265,8 @@ def key_data_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
     )
     kv = c.key_values(pages.join(latest.select("page_id"), "page_id", "left_semi")).where(F.col("label").isNotNull())
-    last = kv.groupBy("ticker", "label").agg(F.max_by("value", "pos").alias("value"))
-    labels = sorted(r["label"] for r in last.select("label").distinct().collect())
-    return last.withColumn("Company", F.upper("ticker")).groupBy("Company").pivot("label", labels).agg(F.first("value"))
+    kv = materialize(kv.select(F.upper("ticker").alias("Company"), "page_id", "pos", "label", "value"), "key-data")
+    return kv.groupBy("Company").pivot("label").agg(F.max_by("value", F.struct("page_id", "pos")))
 
 
 def financials_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,6 +286,14 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_statement_export(spark, f"{root}/statements")
 
 
+def company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported dataset of every watched stock, read back into one long table."""
+    watchlist, pages = _tables(spark, data_dir)
+    root = f"{run_dir(spark, 'facts')}/export"
+    export_json(c.company_requests(c.stock_symbols(watchlist)), pages, root)
+    return read_facts(spark, root)
+
+
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement export folder read back with a declared schema."""
     return json_export(spark, data_dir)

@@ -13,7 +13,7 @@ from wirelake.functions.text import sentences, tokens, with_sentence_counts, wit
 from wirelake.functions.times import parse_iso_instant
 from wirelake.plans.articles import ARTICLE_COLUMNS, LOAD_ORDER, enrich, rename_metrics, split_published
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import VersionedTable, append_new, upsert_into
+from wirelake.sinks.store import KeyedTable, append_new
 from wirelake.sources.headlines import headline_articles
 from wirelake.sources.quality import json_reply_reason
 from wirelake.sources.replies import read_table
@@ -50,20 +50,22 @@ def headline_rejects(replies: DataFrame) -> DataFrame:
     )
 
 
+def article_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The article table at ``path``: the last article of each title by load order."""
+    return KeyedTable(spark, path, "title", LOAD_ORDER)
+
+
 def load_headlines(replies: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
     """Upsert the articles of ``replies`` into the article table at ``store_path``.
 
     Unusable replies are appended to ``rejects_path`` with a reason. Returns the stored
     table (with its load-order columns). Re-running on the same replies changes nothing.
     """
-    spark = replies.sparkSession
     append_new(headline_rejects(replies), rejects_path, "request_id")
-    table = VersionedTable(spark, store_path)
     # Copies of a reply give identical rows with the same load order, which the upsert's
     # grouping collapses, so the replies are not de-duplicated separately.
     batch = shape_articles(headline_articles(replies, dedupe=False))
-    upsert_into(table, batch, "title", LOAD_ORDER)
-    return table.read()
+    return article_table(replies.sparkSession, store_path).upsert(batch)
 
 
 # ---- queries over a landed headline_replies table ----------------------------------------

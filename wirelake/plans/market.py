@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirelake.operators.keyed import first_per_key, unique_insert, unseen
@@ -17,7 +17,7 @@ from wirelake.operators.ranking import latest_n
 from wirelake.operators.watermark import admit_in_reply_order, marks, rows_after_marks
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.series import MarkedSeriesTable
-from wirelake.sinks.store import materialize, path_exists
+from wirelake.sinks.store import append_new, append_parquet, materialize, path_exists
 from wirelake.sources import market as m
 from wirelake.sources.replies import read_table
 
@@ -58,28 +58,29 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def quarantine(replies: DataFrame, good_path: str, rejects_path: str) -> DataFrame:
     """Write usable replies to ``good_path`` and rejects with their reason to ``rejects_path``.
 
-    Returns per-run counts ``(good, rejected)`` as a one-row DataFrame computed from the
-    written outputs. A bad reply never fails the job.
+    Returns this run's counts ``(good, rejected)`` as a one-row DataFrame. A bad reply never
+    fails the job.
     """
-    spark = replies.sparkSession
     distinct = replies.distinct()
-    tagged = distinct.withColumn("reason", m.reply_reason(distinct))
+    tagged = materialize(distinct.withColumn("reason", m.reply_reason(distinct)), "classified")
     tagged.where(F.col("reason").isNull()).drop("reason").write.mode("append").parquet(good_path)
     tagged.where(F.col("reason").isNotNull()).select(
         "request_id", "function", "symbol", "fetched_at", "status", "error", "reason"
     ).write.mode("append").parquet(rejects_path)
-    good = spark.read.parquet(good_path).agg(F.count("*").alias("good"))
-    bad = spark.read.parquet(rejects_path).agg(F.count("*").alias("rejected"))
-    return good.crossJoin(bad)
+    reason = F.col("reason")
+    return tagged.agg(F.count_if(reason.isNull()).alias("good"), F.count_if(reason.isNotNull()).alias("rejected"))
 
 
 def load_prices(replies: DataFrame, store_path: str) -> DataFrame:
     """Append the newly admitted daily prices to the price store and return the store.
 
     The store keeps a per-ticker mark cache, so a load reads the marks instead of the whole
-    store; a rerun on the same replies adds nothing.
+    store; a rerun on the same replies adds nothing. Unusable price replies go to a table beside the
+    store, each once and with a reason.
     """
     spark = replies.sparkSession
+    rejects = m.classify(replies.where(F.col("function") == m.DAILY)).where(~F.col("good"))
+    append_new(rejects.select("request_id", "reason"), f"{store_path}_rejects", "request_id")
     table = MarkedSeriesTable(spark, store_path, ["ticker"])
     marks_before = table.marks()
     rows = m.daily_prices(replies)
@@ -179,6 +180,57 @@ def load_news(replies: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(paths["articles"])
 
 
+def restated_days(prices: DataFrame) -> DataFrame:
+    """Trading days whose prices differ between replies, with their first and latest close.
+
+    Replies count in order of their last refresh, so a stale reply that was fetched late is not the
+    latest. ``prices`` is the output of ``daily_prices``; copies of a reply change nothing.
+    """
+    order = F.struct("last_refreshed", "fetched_at", "request_id")
+    first, latest = F.col("first_close"), F.col("latest_close")
+    days = prices.where(F.col("ticker").isNotNull() & F.col("date").isNotNull()).groupBy("ticker", "date").agg(
+        F.count_distinct(F.struct("open", "high", "low", "close", "volume")).alias("versions"),
+        F.min_by("close", order).alias("first_close"),
+        F.max_by("close", order).alias("latest_close"),
+    )
+    return days.where("versions > 1").withColumn("change", F.try_divide(latest, first) - 1)
+
+
+def price_reaction(news: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each ticker's news sentiment of a day beside its price move to the next trading day.
+
+    ``news`` holds ticker-sentiment rows of admitted articles with their order columns, ``prices`` one
+    row per ticker and date. A ticker's days (news and trading days together) are few, so they are put
+    in order within the ticker.
+    """
+    known = news.dropna(subset=["ticker", "time_published", "relevance_score", "ticker_sentiment_score"])
+    once = first_per_key(known, ["title", "time_published", "ticker"], [*ITEM_ORDER, "tpos"])
+    weight = F.col("relevance_score")
+    days = once.groupBy("ticker", F.to_date("time_published").alias("day")).agg(
+        F.count("*").alias("articles"),
+        F.try_divide(F.sum(F.col("ticker_sentiment_score") * weight), F.sum(weight)).alias("sentiment"),
+    )
+    closes = prices.where(F.col("close").isNotNull() & F.col("date").isNotNull()).select(
+        "ticker", F.col("date").alias("day"), F.struct("date", "close").alias("price")
+    )
+    line = Window.partitionBy("ticker")
+    before = line.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = line.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.join(closes, ["ticker", "day"], "full")
+        .withColumns({"base": F.last("price", True).over(before), "next": F.last("price", True).over(after)})
+        .where(F.col("articles").isNotNull())
+        .select(
+            "ticker",
+            "day",
+            "articles",
+            "sentiment",
+            F.col("next.date").alias("next_day"),
+            (F.try_divide(F.col("next.close"), F.col("base.close")) - 1).alias("price_change"),
+        )
+    )
+
+
 # ---- queries over a landed market_replies table -------------------------------------------
 
 
@@ -190,8 +242,14 @@ def market_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct reply with whether it is usable and, if not, why."""
-    return m.classify(_replies(spark, data_dir))
+    """One row per distinct reply with whether it is usable and, if not, why.
+
+    Usable replies, rejects and the counts of the run are written to tables of their own.
+    """
+    r = _replies(spark, data_dir)
+    root = run_dir(spark, "quarantine")
+    append_parquet(quarantine(r, f"{root}/usable", f"{root}/rejects"), f"{root}/counts")
+    return m.classify(r)
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +367,19 @@ def price_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_prices(r, f"{run_dir(spark, 'prices')}/prices").select(*PRICE_COLUMNS)
 
 
+def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days that the quote service restated after it first gave their prices."""
+    return restated_days(m.daily_prices(_replies(spark, data_dir), dedupe=False))
+
+
+def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News sentiment per ticker and day, with the price change to the next trading day."""
+    items = m.news_items(_replies(spark, data_dir))
+    admitted = _admitted(items).select("request_id", "pos")
+    news = m.news_ticker_sentiment(items).join(admitted, ["request_id", "pos"], "left_semi")
+    return price_reaction(news, price_history_load(spark, data_dir))
+
+
 def rate_series_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rate stores after loading every rate reply from empty stores."""
     r = _replies(spark, data_dir)

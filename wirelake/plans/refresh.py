@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wirelake.plans import air, feeds, headlines, market, pages, weather
 from wirelake.plans.articles import ARTICLE_COLUMNS, enrich
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import VersionedTable, upsert_into
+from wirelake.sinks.kv import write_kv
+from wirelake.sinks.store import KeyedTable
 from wirelake.sources.fetch import fetch, replay_transport
 from wirelake.sources.headlines import headline_articles
 from wirelake.sources.replies import read_table
@@ -34,9 +35,8 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shared article table keyed on title, fed by headline search and listing pages."""
     prepare(spark)
     rows = shared_article_rows(read_table(spark, data_dir, "headline_replies"), read_table(spark, data_dir, "web_pages"))
-    table = VersionedTable(spark, f"{run_dir(spark, 'shared-articles')}/articles")
-    upsert_into(table, rows, "title", SHARED_ORDER)
-    return table.read().select(*ARTICLE_COLUMNS)
+    table = KeyedTable(spark, f"{run_dir(spark, 'shared-articles')}/articles", "title", SHARED_ORDER)
+    return table.upsert(rows).select(*ARTICLE_COLUMNS)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +63,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for series, df in market.load_rates(r("market_replies"), f"{root}/market/rates").items():
         stored[series] = df
     rates_items = feeds.feed_items(r("feed_replies")).where(F.col("feed_url").contains(feeds.RATES_FEED_MARK))
-    from wirelake.sinks.kv import write_kv
-
-    stored["rates_kv"] = write_kv(
-        feeds.rates_records(rates_items), VersionedTable(spark, f"{root}/rates_kv"), feeds.LOAD_ORDER
-    )
+    stored["rates_kv"] = write_kv(feeds.rates_records(rates_items), f"{root}/rates_kv", feeds.LOAD_ORDER)
     for name, df in weather.load_weather(r("weather_replies"), f"{root}/weather").items():
         stored[f"weather_{name}"] = df
     counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in stored.items()]

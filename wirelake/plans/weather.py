@@ -95,6 +95,8 @@ RECORD_COLUMNS = [
 ]
 CONDITION_COLUMNS = ["request_id", "pos", "cond_pos", "forecasted_date", "main", "description", "icon"]
 REQUIRED_DATES = ["forecasted_date", "sunrise_date", "sunset_date", "measure_date"]
+CURRENT_REQUIRED_DATES = ["sunrise_date", "sunset_date", "measure_date"]
+MATCH_MINUTES = 90
 
 
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,7 @@ def current_rows(replies: DataFrame) -> DataFrame:
     flat = recs.select(
         "request_id",
         "fetched_at",
+        "place",
         *[F.col(f"main.{f}").alias(f) for f in MAIN_FIELDS],
         *[c for c in RECORD_COLUMNS if c not in ("request_id", "main")],
     )
@@ -188,6 +191,51 @@ def geo_rejects(replies: DataFrame, index: int = 0, country: str | None = None)
     return geo.join(chosen, "request_id", "left_anti").withColumn("reason", F.lit("no_coordinates"))
 
 
+def nearest_temperatures(times: DataFrame, observed: DataFrame) -> DataFrame:
+    """The temperature observed nearest to each of the distinct ``times`` (lat, lon, at) at the same place.
+
+    Observations up to ``MATCH_MINUTES`` away count; ties take the earlier one, then the smaller
+    request id. Both sides meet in slots of that length, so an observation is compared only with the
+    few times around it, however often a place is polled.
+    """
+    span = 60 * MATCH_MINUTES
+    slot = F.floor(F.unix_seconds("at") / span)
+    wanted = times.withColumn("slot", F.explode(F.array(slot - 1, slot, slot + 1)))
+    seen = observed.withColumn("slot", F.floor(F.unix_seconds("seen_at") / span))
+    away = F.abs(F.unix_micros("seen_at") - F.unix_micros("at"))
+    near = wanted.join(seen, ["lat", "lon", "slot"]).where(away <= span * 1_000_000)
+    return near.groupBy("lat", "lon", "at").agg(
+        F.min_by("observed_c", F.struct(away, F.col("seen_at"), F.col("request_id"))).alias("observed_c")
+    )
+
+
+def temperature_errors(forecast: DataFrame, current: DataFrame) -> DataFrame:
+    """Errors of forecast temperatures against the nearest observation, per whole days ahead.
+
+    ``forecast`` and ``current`` are the outputs of :func:`forecast_rows` and :func:`current_rows`.
+    Forecasts for a time before they were fetched, and those without an observation nearby, are left out.
+    """
+    ahead = forecast.where(F.col("temp_c").isNotNull()).select(
+        "place.lat", "place.lon", "fetched_at", F.col("measured").cast("timestamp").alias("at"), "temp_c"
+    ).where(F.col("at") >= F.col("fetched_at"))
+    seen = current.where(F.col("temp_c").isNotNull() & F.col("date").isNotNull()).select(
+        "place.lat", "place.lon", F.col("date").cast("timestamp").alias("seen_at"), "request_id",
+        F.col("temp_c").alias("observed_c"),
+    )
+    nearest = nearest_temperatures(ahead.select("lat", "lon", "at").distinct(), seen)
+    error = F.col("temp_c") - F.col("observed_c")
+    return (
+        ahead.join(nearest, ["lat", "lon", "at"])
+        .groupBy(F.timestamp_diff("DAY", "fetched_at", "at").cast("int").alias("days_ahead"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg(error).alias("bias_c"),
+            F.avg(F.abs(error)).alias("mean_abs_error_c"),
+            F.sqrt(F.avg(error * error)).alias("rmse_c"),
+        )
+    )
+
+
 def _dataset_name(root: str) -> str:
     """Catalog database name for the warehouse under ``root`` (one per root folder)."""
     return "weather_" + hashlib.sha1(root.encode()).hexdigest()[:16]
@@ -201,15 +249,20 @@ def load_weather(replies: DataFrame, root: str) -> dict[str, DataFrame]:
     field or date are written to rejects under ``root``.
     """
     append_parquet(geo_rejects(replies), f"{root}/rejects/geocoding")
-    linked = link_replies(replies).select("request_id").distinct()
+    linked = materialize(link_replies(replies).select("request_id").distinct(), "linked")
+    append_parquet(
+        w.incomplete_observations(replies).join(linked, "request_id", "left_semi"), f"{root}/rejects/observations"
+    )
     fc = materialize(forecast_rows(replies).join(linked, "request_id", "left_semi"), "forecast")
     cur = materialize(current_rows(replies).join(linked, "request_id", "left_semi"), "current")
     dataset, location = _dataset_name(root), f"{root}/warehouse"
     good_fc, bad_fc = conform(fc.select(*FORECAST_COLUMNS), REQUIRED_DATES)
-    good_cur, bad_cur = conform(cur.select(*CURRENT_COLUMNS), ["measure_date", "sunrise_date", "sunset_date"])
+    good_cur, bad_cur = conform(cur.select(*CURRENT_COLUMNS), CURRENT_REQUIRED_DATES)
     append_parquet(bad_fc, f"{root}/rejects/forecast")
     append_parquet(bad_cur, f"{root}/rejects/current")
-    out = {
+    # Conditions are stored for the observations that are stored themselves.
+    fc, cur = fc.dropna(subset=REQUIRED_DATES), cur.dropna(subset=CURRENT_REQUIRED_DATES)
+    return {
         "forecast": warehouse_append(good_fc, dataset, "forecast", location),
         "current": warehouse_append(good_cur, dataset, "current", location),
         "forecast_conditions": warehouse_append(
@@ -219,7 +272,6 @@ def load_weather(replies: DataFrame, root: str) -> dict[str, DataFrame]:
             condition_rows(cur, fc.limit(0)), dataset, "current_conditions", location
         ),
     }
-    return out
 
 
 # ---- queries over landed weather_replies ---------------------------------------------------
@@ -267,14 +319,19 @@ def weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast rows reached from a chosen geocoding candidate (as loaded, before renaming)."""
-    r = _replies(spark, data_dir)
-    load_weather(r, run_dir(spark, "weather"))
-    linked = link_replies(r).select("request_id").distinct()
-    return forecast_rows(r).join(linked, "request_id", "left_semi").select(*FORECAST_COLUMNS)
+    """The stored forecast table after loading every reply reached from a chosen geocoding candidate."""
+    return load_weather(_replies(spark, data_dir), run_dir(spark, "weather"))["forecast"]
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast rows conformed to the warehouse schema (rows missing a required date dropped)."""
-    good, _ = conform(forecast_rows(_replies(spark, data_dir)).select(*FORECAST_COLUMNS), REQUIRED_DATES)
+    """Forecast rows conformed to the warehouse schema; rows missing a required date go to a rejects table."""
+    rows = materialize(forecast_rows(_replies(spark, data_dir)).select(*FORECAST_COLUMNS), "forecast")
+    good, rejects = conform(rows, REQUIRED_DATES)
+    append_parquet(rejects, f"{run_dir(spark, 'conform')}/rejects")
     return good
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far temperature forecasts were off the weather observed later, by days ahead."""
+    r = _replies(spark, data_dir)
+    return temperature_errors(forecast_rows(r), current_rows(r))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirelake.sinks.store import VersionedTable, upsert_into
+from wirelake.sinks.store import KeyedTable
 
 
 def json_value(*cols: Column | str) -> Column:
@@ -15,14 +15,13 @@ def json_value(*cols: Column | str) -> Column:
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
 
 
-def write_kv(batch: DataFrame, table: VersionedTable, order: Sequence[str]) -> DataFrame:
-    """Upsert ``batch`` (``key``, ``value`` and ``order`` columns) into the key-value table.
+def write_kv(batch: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
+    """Upsert ``batch`` (``key``, ``value`` and ``order`` columns) into the key-value table at ``path``.
 
     Writes apply in ``order``; the last write of a key wins, also when an older write is
     landed after a newer one or a batch is replayed. Returns the stored table.
     """
-    upsert_into(table, batch.select("key", "value", *order), "key", order)
-    return table.read()
+    return KeyedTable(batch.sparkSession, path, "key", order).upsert(batch.select("key", "value", *order))
 
 
 def write_kv_with_client(batch: DataFrame, client_factory: Callable[[], object]) -> None:

@@ -1,9 +1,9 @@
 """Stored tables on plain Parquet in a shared folder.
 
-A keyed table is rewritten on every load, and a table must never be overwritten while it is
-being read. :class:`VersionedTable` therefore writes each new state into a fresh numbered
-folder and readers take the highest complete one (it has Spark's ``_SUCCESS`` marker). A run
-that dies mid-write leaves an incomplete folder that readers skip, so a retried run repairs it.
+:class:`KeyedTable` holds one row per key and takes each load as an appended batch.
+:class:`VersionedTable` is for small tables that are replaced as a whole. Both write into fresh
+numbered folders and read only complete ones (those with Spark's ``_SUCCESS`` marker), so a table is
+never overwritten while it is read, and a run that dies while writing leaves nothing that readers see.
 Append tables are plain Parquet folders written with ``mode('append')``.
 """
 
@@ -15,13 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wirelake.operators.keyed import last_per_key, upsert, upsert_touched
+from wirelake.operators.keyed import last_per_key
 from wirelake.session import shared_dir
 
-# Largest collapsed batch (in rows, one per key) whose keys are broadcast to every task so an
-# upsert regroups only the stored rows it touches; larger batches regroup the whole table.
-UPSERT_BROADCAST_MAX_ROWS = 200_000
-
 
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -34,45 +30,83 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-class VersionedTable:
-    """A table folder holding complete versions ``v=000001``, ``v=000002``, ..."""
+def numbered_folders(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """Folders ``<kind>=<number>`` of a stored table as (number, kind, complete), in order of number."""
+    fs, hpath = hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        m = re.match(r"^([a-z]+)=(\d+)$", status.getPath().getName())
+        if m and status.isDirectory():
+            out.append((int(m.group(2)), m.group(1), bool(fs.exists(status.getPath().suffix("/_SUCCESS")))))
+    return sorted(out)
 
-    _VERSION = re.compile(r"^v=(\d+)$")
+
+class VersionedTable:
+    """A small table that is replaced as a whole: complete versions ``v=000001``, ``v=000002``, ..."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[tuple[int, bool]]:
-        fs, hpath = hadoop_fs(self.spark, self.path)
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            m = self._VERSION.match(name)
-            if m and status.isDirectory():
-                done = fs.exists(status.getPath().suffix("/_SUCCESS"))
-                out.append((int(m.group(1)), bool(done)))
-        return sorted(out)
-
-    def current_version(self) -> int | None:
-        done = [v for v, ok in self._versions() if ok]
-        return done[-1] if done else None
-
     def read(self) -> DataFrame | None:
         """The latest complete version, or None for a table not created yet."""
-        v = self.current_version()
-        if v is None:
+        done = [n for n, _, complete in numbered_folders(self.spark, self.path) if complete]
+        return self.spark.read.parquet(f"{self.path}/v={done[-1]:06d}") if done else None
+
+    def write(self, df: DataFrame) -> None:
+        """Write ``df`` as the next version."""
+        folders = numbered_folders(self.spark, self.path)
+        number = (folders[-1][0] if folders else 0) + 1
+        df.write.mode("error").parquet(f"{self.path}/v={number:06d}")
+
+
+class KeyedTable:
+    """A table with one row per key, where the last row by ``order`` wins.
+
+    A load appends its batch, reduced to one row per key, as a new folder ``batch=N``; stored rows
+    are not touched, so the cost of a load follows the batch. Reading keeps the last row of each key
+    over all batches. :meth:`compact` writes that state as ``whole=N``, and readers then start from
+    it; call it between loads when many batches have gathered. Replayed batches and batches that land
+    out of order change nothing. A folder that a broken run left incomplete is skipped. One writer at
+    a time. Rows whose key is null never replace each other (see
+    :func:`wirelake.operators.keyed.last_per_key`).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], order: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = list(order)
+
+    def _write(self, df: DataFrame, kind: str) -> None:
+        folders = numbered_folders(self.spark, self.path)
+        number = (folders[-1][0] if folders else 0) + 1
+        df.write.mode("error").parquet(f"{self.path}/{kind}={number:06d}")
+
+    def upsert(self, batch: DataFrame) -> DataFrame:
+        """Add ``batch``, which holds the key and order columns, and return the stored table."""
+        self._write(last_per_key(batch, self.key, self.order), "batch")
+        return self.read()
+
+    def read(self) -> DataFrame | None:
+        """The last row of each key, or None for a table not created yet."""
+        current: list[str] = []
+        for number, kind, complete in numbered_folders(self.spark, self.path):
+            if complete:
+                folder = f"{self.path}/{kind}={number:06d}"
+                current = [folder] if kind == "whole" else [*current, folder]
+        if not current:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={v:06d}")
+        rows = self.spark.read.parquet(*current)
+        return rows if len(current) == 1 else last_per_key(rows, self.key, self.order)
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
-        versions = self._versions()
-        nxt = (versions[-1][0] if versions else 0) + 1
-        df.write.mode("error").parquet(f"{self.path}/v={nxt:06d}")
-        return nxt
+    def compact(self) -> None:
+        """Write the current state as one folder, from which later reads start."""
+        rows = self.read()
+        if rows is not None:
+            self._write(rows, "whole")
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -100,30 +134,3 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     path = f"{shared_dir(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
-
-
-def upsert_into(
-    table: VersionedTable,
-    batch: DataFrame,
-    key: str | Sequence[str],
-    order: Sequence[str],
-    identity: Sequence[str] | None = None,
-    max_broadcast_rows: int = UPSERT_BROADCAST_MAX_ROWS,
-) -> int:
-    """Upsert ``batch`` into ``table`` (see :func:`wirelake.operators.keyed.upsert`).
-
-    The batch is collapsed to one row per key and written once to the shared folder, so it is
-    computed once and its row count is known. A batch of at most ``max_broadcast_rows`` keys
-    regroups only the stored rows it touches (a broadcast anti join passes the rest through
-    unshuffled); a larger one regroups the stored table with it in one shuffle. Returns the
-    new version number.
-    """
-    stored = table.read()
-    if stored is None:
-        return table.write(last_per_key(batch, key, order, identity))
-    collapsed = materialize(last_per_key(batch, key, order, identity), "upsert-batch")
-    if collapsed.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        rows = upsert_touched(stored, collapsed, key, order, identity)
-    else:
-        rows = upsert(stored, collapsed, key, order, identity)
-    return table.write(rows)

@@ -117,9 +117,9 @@ def usable(replies: DataFrame, function: str | tuple[str, ...], dedupe: bool = T
     return distinct_replies(picked) if dedupe else picked
 
 
-def daily_prices(replies: DataFrame) -> DataFrame:
+def daily_prices(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     """One typed row per trading day of every usable daily-price reply."""
-    r = usable(replies, DAILY).select("request_id", "fetched_at", F.from_json("body", PRICE_SCHEMA).alias("b"))
+    r = usable(replies, DAILY, dedupe).select("request_id", "fetched_at", F.from_json("body", PRICE_SCHEMA).alias("b"))
     meta = F.col("b").getField("Meta Data")
     days = r.select(
         "request_id",

@@ -181,15 +181,43 @@ def _common(o: str) -> list[Column]:
     ]
 
 
-def current_records(replies: DataFrame) -> DataFrame:
-    """One nested record per complete current-weather reply."""
+def _current_observations(replies: DataFrame) -> DataFrame:
+    """The parsed observation ``o`` of each current-weather reply, with the place it was asked for."""
     p = _parsed(replies.where(F.col("endpoint") == "weather"))
     p = p.where(opens_json_object(F.col("body")))
-    o = p.select("request_id", "fetched_at", F.from_json("body", CURRENT_SCHEMA).alias("o"))
-    o = o.where(has_all(F.col("o"), CURRENT_REQUIRED))
+    return p.select(
+        "request_id", "fetched_at", F.struct("lat", "lon").alias("place"), F.from_json("body", CURRENT_SCHEMA).alias("o")
+    )
+
+
+def _forecast_observations(replies: DataFrame) -> DataFrame:
+    """The parsed steps ``o`` of each forecast reply, with the place it was asked for."""
+    p = _parsed(replies.where(F.col("endpoint") == "forecast"))
+    p = p.where(F.try_variant_get(F.col("v"), "$.list", "array<variant>").isNotNull())
+    parsed = p.select(
+        "request_id", "fetched_at", F.struct("lat", "lon").alias("place"), F.from_json("body", FORECAST_SCHEMA).alias("f")
+    )
+    return parsed.select(
+        "request_id", "fetched_at", "place", F.col("f.city").alias("city"), F.posexplode("f.list").alias("pos", "o")
+    )
+
+
+def incomplete_observations(replies: DataFrame) -> DataFrame:
+    """Current observations and forecast steps that lack a required member."""
+    current = _current_observations(replies).where(~has_all(F.col("o"), CURRENT_REQUIRED))
+    steps = _forecast_observations(replies).where(~has_all(F.col("o"), FORECAST_REQUIRED))
+    return current.select("request_id", F.lit(0).alias("pos"), F.lit("weather").alias("endpoint")).unionByName(
+        steps.select("request_id", "pos", F.lit("forecast").alias("endpoint"))
+    ).withColumn("reason", F.lit("missing_field"))
+
+
+def current_records(replies: DataFrame) -> DataFrame:
+    """One nested record per complete current-weather reply."""
+    o = _current_observations(replies).where(has_all(F.col("o"), CURRENT_REQUIRED))
     return o.select(
         "request_id",
         "fetched_at",
+        "place",
         F.struct(*_measures("o")).alias("main"),
         F.col("o.visibility").try_cast("bigint").alias("visibility_metres"),
         conditions("o").alias("weather"),
@@ -205,17 +233,13 @@ def current_records(replies: DataFrame) -> DataFrame:
 
 def forecast_steps(replies: DataFrame) -> DataFrame:
     """One row per complete forecast step with its envelope fallbacks resolved."""
-    p = _parsed(replies.where(F.col("endpoint") == "forecast"))
-    p = p.where(F.try_variant_get(F.col("v"), "$.list", "array<variant>").isNotNull())
-    parsed = p.select("request_id", "fetched_at", F.from_json("body", FORECAST_SCHEMA).alias("f"))
-    steps = parsed.select(
-        "request_id", "fetched_at", F.col("f.city").alias("city"), F.posexplode("f.list").alias("pos", "o")
-    ).where(has_all(F.col("o"), FORECAST_REQUIRED))
+    steps = _forecast_observations(replies).where(has_all(F.col("o"), FORECAST_REQUIRED))
     sys = F.col("o.sys")
     city = F.col("city")
     return steps.select(
         "request_id",
         "fetched_at",
+        "place",
         F.col("pos").cast("int").alias("pos"),
         *_measures("o"),
         *_common("o"),

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wirelake.plans.air import FLAT_COLUMNS
 from wirelake.plans.articles import ARTICLE_COLUMNS, LOAD_ORDER
 from wirelake.plans.feeds import link_records
-from wirelake.plans.headlines import load_headlines
+from wirelake.plans.headlines import article_table, load_headlines
 from wirelake.plans.market import PRICE_COLUMNS, load_prices
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.kv import write_kv
 from wirelake.sinks.series import MarkedSeriesTable
-from wirelake.sinks.store import VersionedTable, path_exists
+from wirelake.sinks.store import KeyedTable, path_exists
 from wirelake.sources import air
 from wirelake.sources.feeds import feed_items
 from wirelake.sources.market import daily_prices
@@ -117,10 +117,9 @@ def air_stream(stream: DataFrame, root: str, available_now: bool = True) -> Stre
 
 def feed_kv_stream(stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest record of every item link in ``root/kv`` from a stream of feed polls."""
-    table = VersionedTable(stream.sparkSession, f"{root}/kv")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_kv(link_records(feed_items(batch, dedupe=False)), table, LOAD_ORDER)
+        write_kv(link_records(feed_items(batch, dedupe=False)), f"{root}/kv", LOAD_ORDER)
 
     return _start(stream, sink, f"{root}/_progress", available_now)
 
@@ -138,7 +137,7 @@ def _run(spark: SparkSession, data_dir: str, table: str, job, name: str) -> str:
 def headline_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table after streaming every landed headline reply."""
     root = _run(spark, data_dir, "headline_replies", headline_stream, "headline-stream")
-    return VersionedTable(spark, f"{root}/articles").read().select(*ARTICLE_COLUMNS)
+    return article_table(spark, f"{root}/articles").read().select(*ARTICLE_COLUMNS)
 
 
 def price_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,5 +158,5 @@ def air_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_kv_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key-value table after streaming every landed feed poll."""
     root = _run(spark, data_dir, "feed_replies", feed_kv_stream, "feed-kv-stream")
-    return VersionedTable(spark, f"{root}/kv").read().select("key", "value")
+    return KeyedTable(spark, f"{root}/kv", "key", LOAD_ORDER).read().select("key", "value")
 
