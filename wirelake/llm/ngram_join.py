@@ -108,7 +108,8 @@ def signature(found: np.ndarray) -> int:
 
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of signatures (``a``, ``b``) such that all similar sets are connected through them."""
-    keyed = sets.select(F.explode("keys").alias("key"), "signature", "n_shingles")
+    # Both sides of the join below read the same columns in the same partitioning, so Spark shuffles them once.
+    keyed = sets.select(F.explode("keys").alias("key"), "signature").repartition("key")
     met = keyed.groupBy("key").agg(F.min("signature").alias("low"), F.max("signature").alias("high")).where("low < high")
     rows = keyed.join(met.select("key", "low"), "key").distinct()
     rows = materialize(rows, "ngram-keys")
@@ -118,7 +119,10 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     spares = sets.where("size(keys) > 0").groupBy("signature").agg(F.min("spare").alias("spare"))
     crowded = crowded.withColumn("place", F.row_number().over(most)).join(spares, "signature")
     crowded = crowded.where("place > spare and signature <> low")
+    shapes = sets.where("size(keys) > 0").groupBy("signature").agg(F.first("histogram").alias("h"), F.first("n_shingles").alias("n"))
+    shapes = materialize(shapes, "ngram-histograms")
     few = rows.join(sizes.where(F.col("members") <= SMALL_KEY), "key", "left_semi").drop("low")
+    few = few.join(shapes.select("signature", F.col("n").alias("n_shingles")), "signature")
     other = few.select("key", F.col("signature").alias("b"), F.col("n_shingles").alias("m"))
     pairs = (
         few.withColumnRenamed("signature", "a")
@@ -127,8 +131,6 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
-    shapes = sets.where("size(keys) > 0").groupBy("signature").agg(F.first("histogram").alias("h"), F.first("n_shingles").alias("n"))
-    shapes = materialize(shapes, "ngram-histograms")
     shaped = pairs.join(shapes.toDF("a", "h", "n"), "a").join(shapes.toDF("b", "g", "m"), "b")
     near = shaped.select("a", "b", "h", "g", "n", "m").mapInArrow(_may_be_similar(similarity), "a long, b long")
     return near.union(crowded.select(F.col("low").alias("a"), F.col("signature").alias("b")))
