@@ -113,6 +113,41 @@ def test_repeated_lines_go(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "other\n\n", 3: "third", 4: None, 5: ""}
 
 
+def test_short_similar_lines_go(spark):
+    random = np.random.default_rng(3)
+    known = ["".join(random.choice(list("abcdefghiklmnoprstu"), random.integers(2, 10))) for _ in range(3000)]
+    rows, similar = [], set()
+    for i in range(400):
+        line = list(random.choice(known, 8 + i % 33))
+        other = list(line)
+        for at in random.choice(len(line), random.integers(1, 2 + len(line) // 7), replace=False):
+            other[at] = str(random.choice(known))
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(other))]
+        a, b = rows[-2][1], rows[-1][1]
+        if line_distance(a, b) <= 0.2 * max(len(a), len(b)):
+            similar.add(1000 + i)
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    gone = {r.doc_id for r in found if not r.text}
+    assert len(similar) > 200 and gone <= similar and len(gone) >= 0.9 * len(similar)
+
+
+def line_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_table_rows_meet_among_many(spark):
+    random = np.random.default_rng(4)
+    names = ["".join(random.choice(list("abcdefghiklmnoprstu"), 24)) for _ in range(300)]
+    rows = [(i, "0 " * 20 + name) for i, name in enumerate(names)] + [(1000 + i, "0 " * 20 + name[:-1] + "x") for i, name in enumerate(names)]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.text} == set(range(300))
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     random = np.random.default_rng(2)
     syllables = {"x": ["ka", "to", "mi"], "y": ["bre", "flu", "gna"], "z": ["ost", "urn", "ilk"]}
