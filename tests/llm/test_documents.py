@@ -56,6 +56,21 @@ def test_quality_counts(spark, documents):
         assert not (r.base_failed and r.kept)
 
 
+def test_unusual_texts_are_not_kept(spark):
+    random = np.random.default_rng(5)
+    rare = ["".join(random.choice(list("abcdefghiklmnoprstu"), 7)) for _ in range(2000)]
+
+    def text(common, gap=" "):
+        found = [random.choice(["the", "of", "and", "to", "in", "is"]) if random.random() < common else random.choice(rare) for _ in range(150)]
+        return gap.join(found) + "."
+
+    rows = [(i, text(0.35), "en") for i in range(60)] + [(100, text(0), "en"), (101, text(0.35, " | "), "en")]
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality_rules.judge(made, quality_rules.language_references(made)).collect()
+    assert {r.doc_id for r in found if not r.kept} & {100, 101} == {100, 101}
+    assert sum(r.kept for r in found) >= 57
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, "abc"[i % 7 % 3], 10 + i % 90) for i in range(2000)] + [(9999, None, 0)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, n int")

@@ -3,6 +3,7 @@
 A document is compared with its language as a whole: how its characters spread over classes, and
 how often it uses the language's most common words. Both comparisons are Jensen-Shannon distances
 (0: same distribution, 1: nothing in common), and both need a text of some length to mean much.
+How far is too far follows from the distances of the language's documents: their median and spread.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ WINDOW = 8
 COMMON = 0.005
 SHORT = 6
 LEAST_WORDS = 50
-MOST_CLASS_DISTANCE = 0.30
-MOST_WORD_DISTANCE = 0.60
+#: A distance is too large at so many spreads above the median of its language; a spread counts as ``LEAST_SPREAD`` at least.
+MOST_SPREADS = 3
+LEAST_SPREAD = 0.004
 #: Characters of each class; a last class holds all others, mostly letters.
 CLASSES = ("[0-9]", GAP, "[.,;:!?'\"()-]", r"[#*$%&|<>/\\@_=+\[\]{}~^`]")
 
@@ -113,6 +115,24 @@ def language_references(documents: DataFrame) -> DataFrame:
     )
 
 
+def most_distances(measured: DataFrame) -> DataFrame:
+    """Per ``language`` the largest usual ``most_class`` and ``most_word`` distance.
+
+    The spread is the median deviation from the median, scaled to a standard deviation, so that
+    unusual documents hardly move the limits.
+    """
+    long_enough = measured.where(F.col("counted.n_words") >= LEAST_WORDS)
+    kinds = ("class", "word")
+    middles = long_enough.groupBy("language").agg(*(F.percentile_approx(f"{k}_distance", 0.5, 10000).alias(f"{k}_middle") for k in kinds))
+    middles = materialize(middles, "middle-distances")
+    apart = [F.percentile_approx(F.abs(F.col(f"{k}_distance") - F.col(f"{k}_middle")), 0.5, 10000).alias(k) for k in kinds]
+    spreads = long_enough.join(F.broadcast(middles), "language").groupBy("language").agg(*apart)
+    limits = [
+        (F.col(f"{k}_middle") + MOST_SPREADS * F.greatest(1.4826 * F.col(k), F.lit(LEAST_SPREAD))).alias(f"most_{k}") for k in kinds
+    ]
+    return materialize(middles.join(spreads, "language").select("language", *limits), "most-distances")
+
+
 def judge(documents: DataFrame, references: DataFrame) -> DataFrame:
     """Counts, distances and verdict for every document.
 
@@ -152,6 +172,7 @@ def judge(documents: DataFrame, references: DataFrame) -> DataFrame:
         .join(references, "language", "left")
         .select(
             "doc_id",
+            "language",
             counted.alias("counted"),
             (F.length(text) - F.regexp_count(text, F.lit(GAP))).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -160,9 +181,11 @@ def judge(documents: DataFrame, references: DataFrame) -> DataFrame:
             let(usage, lambda x: distance(with_rest(x), with_rest(F.col("usage")))).alias("word_distance"),
         )
     )
+    measured = materialize(measured, "measured-documents")
+    measured = measured.join(F.broadcast(most_distances(measured)), "language", "left")
     n_words, repeated = F.col("counted.n_words"), F.col("counted.n_repeat_words")
     failed = (n_words < 20) | (100 * repeated > 30 * n_words)
-    typical = (F.col("class_distance") <= MOST_CLASS_DISTANCE) & (F.col("word_distance") <= MOST_WORD_DISTANCE)
+    typical = (F.col("class_distance") <= F.col("most_class")) & (F.col("word_distance") <= F.col("most_word"))
     return measured.select(
         "doc_id",
         n_words.alias("n_words"),
