@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wirelake.llm.tokens import WordTokenizer, tokenizer_path
+from wirelake.llm.tokens import WordTokenizer, byte_slices, tokenizer_path
 from wirelake.sinks.store import materialize
 
-RANKED_TOGETHER = 50_000
-TEXTS_AT_ONCE = 500
+RANKED_TOGETHER = 1_000
 _SLOTS = "length int, first_rank long, ranks long, sequence long, used int, fit int"
 
 
@@ -95,11 +94,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer.of(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(at, TEXTS_AT_ONCE)
-                ids, bounds = encoder.encode(some["text"].to_pylist())
+            for row, data, bounds in byte_slices(batch["text"]):
+                ids, ends = encoder.encode(data, bounds)
                 rows = []
-                for name, a, b in zip(some["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                for name, a, b in zip(batch["doc_id"][row : row + len(ends) - 1].to_pylist(), ends, ends[1:], strict=False):
                     own = np.append(ids[a:b], end_id).astype("<u4")
                     for start in range(0, len(own), capacity):
                         cut = own[start : start + capacity]

@@ -1,15 +1,25 @@
-"""Token ids of whole texts by a public tokenizer file, fast on texts that repeat their words."""
+"""Token ids of whole texts by public tokenizer files, fast on texts that repeat their words.
+
+Texts are cut where no token can cross. Each distinct piece is then encoded once and its ids are
+joined back by position, so the cost of a tokenizer follows the distinct words of a text.
+"""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+KNOWN_IDS = 6_000_000
+SLICE_BYTES = 8 << 20
 
-KNOWN_PIECES = 600_000
-JOINED_PIECES = 4096
+_BYTES = np.arange(256)
+_ASCII_LETTER = np.isin(_BYTES, [*range(65, 91), *range(97, 123)])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -17,66 +27,226 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Numbers(dict):
-    """Numbers its keys in the order in which they are first looked up."""
+def byte_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts of about ``max_bytes`` together: first row, UTF-8 bytes, and where each text begins and the last ends.
 
-    def __missing__(self, key: str) -> int:
-        number = self[key] = len(self)
-        return number
+    A longer text makes a slice of its own; null counts as empty.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row = 0
+    while row < len(texts):
+        before = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        part = texts.slice(row, stop - row)
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+        yield row, data, offsets - offsets[0]
+        row = stop
+
+
+def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``starts[i], starts[i] + 1, ...``, ``lengths[i]`` of them, for every ``i`` in turn."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+class PieceTable:
+    """The ids of distinct pieces, encoded once by ``encode`` (strings to id lists) and remembered.
+
+    The table starts anew when it holds more than ``KNOWN_IDS`` ids, which bounds its memory.
+    """
 
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self._encode = encode
+        self._forget()
 
-class WordTokenizer:
-    """Token ids by a tokenizer whose tokens never span white space.
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._starts = np.zeros(1, np.int64)
+        self._ids = np.zeros(0, np.int32)
 
-    Texts are cut at blanks and line feeds, and each distinct piece is encoded once and
-    remembered. The memory is emptied when it holds more than ``KNOWN_PIECES`` pieces.
-    """
+    def _learn(self, pieces: list[str]) -> None:
+        found = self._encode(pieces)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self._numbers.update(zip(pieces, range(len(self._numbers), len(self._numbers) + len(pieces)), strict=True))
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+
+    def encode(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces of ``data`` that begin at ``cuts``, and where each piece's ids begin (and the last end)."""
+        if not len(cuts):
+            return np.zeros(0, np.int32), np.zeros(1, np.int64)
+        if len(self._ids) > KNOWN_IDS:
+            self._forget()
+        bounds = pa.py_buffer(np.append(cuts, len(data)).astype(np.int64))
+        pieces = pa.LargeStringArray.from_buffers(len(cuts), bounds, pa.py_buffer(data)).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        self._learn([p for p in distinct if p not in self._numbers])
+        codes = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        starts = self._starts[codes]
+        lengths = self._starts[codes + 1] - starts
+        return self._ids[expand(starts, lengths)], np.concatenate(([0], np.cumsum(lengths)))
 
-    _open: dict[str, WordTokenizer] = {}
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+class TextTokenizer:
+    """Token ids of texts; subclasses say where texts may be cut and how pieces are encoded."""
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
+    _open: dict[tuple[type, str], TextTokenizer] = {}
+
+    def __init__(self, path: str):
+        self.table = PieceTable(self.encode_pieces)
 
     @classmethod
-    def of(cls, path: str) -> WordTokenizer:
+    def of(cls, path: str) -> TextTokenizer:
         """The tokenizer of a file, opened once per Python worker."""
-        if path not in cls._open:
-            cls._open[path] = cls(path)
-        return cls._open[path]
+        if (cls, path) not in cls._open:
+            cls._open[cls, path] = cls(path)
+        return cls._open[cls, path]
 
-    def _forget(self) -> None:
-        self.pieces = _Numbers()
-        self.starts = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+    def spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the tokens stand for, joined, and where each token ends in them."""
+        spelled = self.token_bytes.take(pa.array(ids))
+        ends = np.frombuffer(spelled.buffers()[1], np.int64)[1 : len(ids) + 1]
+        return np.frombuffer(spelled.buffers()[2] or b"", np.uint8)[: ends[-1] if len(ids) else 0], ends
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Append the ids of new pieces, encoding many at a time and telling them apart by offset."""
-        ids, lengths = [self.ids], []
-        for i in range(0, len(pieces), JOINED_PIECES):
-            some = pieces[i : i + JOINED_PIECES]
-            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            begins = np.cumsum([0, *(len(p) + 1 for p in some[:-1])])
-            at = np.fromiter((start for start, _ in encoded.offsets), np.int64)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(some)))
-        self.ids = np.concatenate(ids)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(lengths))])
-
-    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids of the texts in one array, and where each text's begin (one more entry than texts)."""
-        if len(self.pieces) > KNOWN_PIECES:
-            self._forget()
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        known = len(self.pieces)
-        codes = np.fromiter(map(self.pieces.__getitem__, chain.from_iterable(cut)), np.int64)
-        if len(self.pieces) > known:
-            self._learn(list(self.pieces)[known:])
-        starts, lengths = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
-        bounds = np.concatenate(([0], np.cumsum([len(words) for words in cut]))).astype(np.int64)
-        return ids, np.concatenate(([0], ends))[bounds]
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
+    def may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For every byte but the first, whether no token can hold both it and the one before."""
+        raise NotImplementedError
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a slice of texts (see :func:`byte_slices`), and where each text's begin (and the last end)."""
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = self.may_cut(data, bounds)
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut[:-1])
+        ids, starts = self.table.encode(data, cuts)
+        return ids, starts[np.searchsorted(cuts, bounds)]
+
+
+# Byte-level vocabularies write these bytes as the characters of their numbers, the others as U+0100, U+0101, ...
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = {byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in _SHOWN)}
+_PLAIN_WORD = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+
+def _as_written(word: str) -> str:
+    """The word in the characters of a byte-level vocabulary."""
+    return word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(_HIDDEN)
+
+
+def _open_tokenizer(path: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def _after_letter(data: np.ndarray) -> np.ndarray:
+    """For every byte but the first, whether the character before is a letter of A-Z, a-z or U+00C0 to U+00FF."""
+    before = data[:-1]
+    letter = _ASCII_LETTER[before]
+    letter[1:] |= (data[:-2] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    return letter
+
+
+_MARK = np.isin(_BYTES, [*b"!\"#$%&'()*+,-./:;<=>?@[]^_`{}~\\"])
+_NO_GAP = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])  # no first byte of a wider blank either
+
+
+class WordTokenizer(TextTokenizer):
+    """A tokenizer file whose tokens lie within runs of letters or of other characters, and drop white space.
+
+    Texts are cut before blanks and line feeds and between a letter and a mark after it; ``|``
+    doesn't count, so that special tokens such as ``<|endoftext|>`` stay whole.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.tokenizer = _open_tokenizer(path)
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        plain, whole = self.tokenizer.model.tokenize, self.tokenizer.encode
+        found = []
+        for piece in pieces:
+            word = piece.replace("\n", " ", 1)
+            if _PLAIN_WORD.fullmatch(word):  # needs no splitting, and no normalising but lower case
+                found.append([token.id for token in plain(_as_written(word.removeprefix(" ").lower()))])
+            else:
+                found.append(whole(piece, add_special_tokens=False).ids)
+        return found
+
+    def may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        after = data[1:]
+        return (after == 32) | (after == 10) | (_MARK[after] & _after_letter(data))
+
+
+class ByteTokenizer(TextTokenizer):
+    """A byte-level tokenizer file that splits texts into words with one leading blank, numbers, marks and white space.
+
+    The strings of special tokens count as ordinary text. The last blank of a gap belongs to the
+    word after it, so texts are cut there, around single line feeds, and between a letter and a mark.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.tokenizer = _open_tokenizer(path)
+        self.tokenizer.encode_special_tokens = True
+        byte_of = {chr(byte): byte for byte in _SHOWN} | {mark: byte for byte, mark in _HIDDEN.items()}
+        spelled = dict.fromkeys(range(self.tokenizer.get_vocab_size()), b"")
+        for name, number in self.tokenizer.get_vocab().items():
+            spelled[number] = bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode()
+        self.token_bytes = pa.array(spelled.values(), pa.large_binary())
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        plain, whole = self.tokenizer.model.tokenize, self.tokenizer.encode
+        found = []
+        for piece in pieces:
+            if _PLAIN_WORD.fullmatch(piece):
+                found.append([token.id for token in plain(_as_written(piece))])
+            else:
+                found.append(whole(piece, add_special_tokens=False).ids)
+        return found
+
+    def may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        cut = _MARK[data[1:]] & _after_letter(data)
+        gap = (data[:-1] == 32) | (data[:-1] == 10)  # followed by something that is surely no white space
+        gap &= _NO_GAP[data[1:]]
+        gap[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False  # a gap that ends its text
+        cut[:-1] |= gap[1:]
+        return cut | (gap & (data[:-1] == 10))
+
+
+class PieceTokenizer(TextTokenizer):
+    """A SentencePiece model of type BPE that turns blanks into markers and leaves texts as they are.
+
+    Texts are cut wherever no piece of the vocabulary holds both neighbours, as before a marker that
+    follows a word. Texts must come with the blank that the model puts before them.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        names = [(self.model.id_to_piece(i), self.model.is_byte(i)) for i in range(self.model.get_piece_size())]
+        pieces = [bytes([int(name[3:5], 16)]) if byte else name.replace("\u2581", " ").encode() for name, byte in names]
+        self.token_bytes = pa.array(pieces, pa.large_binary())
+        self._joined = np.zeros((256, 256), bool)
+        for piece in pieces:
+            self._joined[list(piece[:-1]), list(piece[1:])] = True
+        if self._joined[10].any() or self._joined[:, 10].any():
+            raise ValueError(f"{path} has pieces with line feeds, which have to separate words")
+        self._joined[:, 0x80:0xC0] = True  # the later bytes of a character
+        self._joined[0x81] = self._joined[32, 0xE2] = True  # the marker itself, written in a text
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The line feed in front keeps the model from adding a marker; its two ids are taken off again."""
+        return [ids[2:] for ids in self.model.encode(["\n" + piece for piece in pieces], num_threads=1)]
+
+    def may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return ~self._joined[data[:-1], data[1:]]
