@@ -6,7 +6,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from wirelake.plans.refresh import fetch_payloads, landed_requests
 from wirelake.sources.fetch import fetch
 
 
@@ -48,12 +47,3 @@ def test_hot_host_is_spread_over_tasks(spark):
     tagged = fetch(reqs, ok, per_host=4, backoff_s=0).withColumn("part", F.spark_partition_id())
     parts = tagged.groupBy("part").count().collect()
     assert len(parts) > 1 and max(p["count"] for p in parts) < 200
-
-
-def test_replayed_fetch_lands_every_request(spark, sf001):
-    landed = fetch_payloads(spark, sf001)
-    reqs = landed_requests(spark, sf001)
-    assert landed.count() == reqs.count()
-    joined = landed.join(reqs, ["request_id", "url"])
-    assert joined.where(~F.col("status").eqNullSafe(F.col("recorded_status"))).count() == 0
-    assert joined.where(~F.col("body").eqNullSafe(F.col("recorded_body"))).count() == 0

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from wirelake.functions.text import sentences, tokens, with_sentence_counts, with_token_counts
 from wirelake.functions.times import parse_iso_instant
+from wirelake.operators.sentences import abbreviations, split_sentences
 from wirelake.plans.articles import ARTICLE_COLUMNS, LOAD_ORDER, enrich, rename_metrics, split_published
 from wirelake.session import prepare, run_dir
-from wirelake.sinks.store import KeyedTable, append_new
+from wirelake.sinks.store import KeyedTable, append_new, append_parquet
 from wirelake.sources.headlines import headline_articles
 from wirelake.sources.quality import json_reply_reason
 from wirelake.sources.replies import read_table
@@ -34,17 +35,19 @@ def shape_articles(articles: DataFrame) -> DataFrame:
 
 
 def headline_rejects(replies: DataFrame) -> DataFrame:
-    """Replies that yield no articles, one row per request id with its reason.
+    """Replies that yield no articles for a reason, one row per request id.
+
+    A reply that does yield articles is loaded, whatever its status, and so never rejected.
 
     The reason is computed per landed row and only the narrow result is de-duplicated, so
     reply bodies are never shuffled.
     """
     parsed = F.try_parse_json(F.col("body"))
-    has_articles = F.try_variant_get(parsed, "$.articles", "array<variant>").isNotNull()
-    reason = json_reply_reason(F.col("status"), F.col("body"), ("errors",), has_articles)
+    articles = F.try_variant_get(parsed, "$.articles", "array<variant>")
+    reason = json_reply_reason(F.col("status"), F.col("body"), ("errors",), articles.isNotNull())
     return (
         replies.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
+        .where(F.col("reason").isNotNull() & ~F.coalesce(F.size(articles) > 0, F.lit(False)))
         .select("request_id", "fetched_at", "status", "error", "reason")
         .distinct()
     )
@@ -122,6 +125,17 @@ def corpus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("sent_pos", F.col("sent_pos").cast("int"))
 
 
+def learned_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's content split into sentences, with abbreviations learned from all articles.
+
+    The abbreviations are stored under the run's folder, for use on other texts.
+    """
+    articles = _articles(spark, data_dir).select("request_id", "pos", "content")
+    path = f"{run_dir(spark, 'sentences')}/abbreviations"
+    append_parquet(abbreviations(articles, "content"), path)
+    return split_sentences(articles, "content", ["request_id", "pos"], spark.read.parquet(path))
+
+
 def headlines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table after loading every headline reply, keyed on title."""
     prepare(spark)

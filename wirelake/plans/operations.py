@@ -1,14 +1,21 @@
-"""Running the sources: the requests to send, and how fetching has gone."""
+"""Running the sources: the requests to send, how fetching has gone, and which publishers deliver."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wirelake.functions.urls import DEFAULT_SUFFIXES
+from wirelake.operators.publishers import articles_per_publisher
+from wirelake.plans.pages import links, listing_entries
 from wirelake.session import prepare
+from wirelake.sources import market
 from wirelake.sources import requests as rq
+from wirelake.sources.feeds import feed_items
+from wirelake.sources.headlines import headline_articles
 from wirelake.sources.replies import read_table
 
 REPLY_TABLES = ["market_replies", "headline_replies", "feed_replies", "air_replies", "weather_replies"]
@@ -102,3 +109,21 @@ def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     tables = [fetch_outcomes(read_table(spark, data_dir, t), t) for t in REPLY_TABLES + PAGE_TABLES]
     return daily_health(reduce(DataFrame.unionByName, tables))
+
+
+def publisher_coverage(spark: SparkSession, data_dir: str, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
+    """Articles of every publisher domain, told apart by public-suffix rules, in all and per source."""
+    prepare(spark)
+
+    def replies(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
+
+    # Links are counted once, so copies of a reply need not be removed first.
+    delivered = {
+        "headlines": headline_articles(replies("headline_replies"), dedupe=False).select("url"),
+        "market_news": market.news_items(replies("market_replies"), dedupe=False).select("a.url"),
+        "feeds": feed_items(replies("feed_replies"), dedupe=False).select("link"),
+        "listings": links(listing_entries(replies("web_pages"))).select("url"),
+    }
+    rows = [df.toDF("link").select("link", *(F.lit(s == source).alias(s) for s in delivered)) for source, df in delivered.items()]
+    return articles_per_publisher(reduce(DataFrame.unionByName, rows), suffixes)

@@ -9,8 +9,8 @@ from wirelake.plans import air, feeds, headlines, market, pages, weather
 from wirelake.plans.articles import ARTICLE_COLUMNS, enrich
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.kv import write_kv
-from wirelake.sinks.store import KeyedTable
-from wirelake.sources.fetch import fetch, replay_transport
+from wirelake.sinks.store import KeyedTable, materialize
+from wirelake.sources.fetch_log import landed_replies, serving_fetches
 from wirelake.sources.headlines import headline_articles
 from wirelake.sources.replies import read_table
 
@@ -73,36 +73,18 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def landed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed request that records its URL, with its recorded reply.
-
-    Air-quality and weather replies are landed with their request parameters rather than a
-    URL, so they are not part of a replayed fetch.
-    """
-    cols = ["request_id", "url", "fetched_at", "status", "body", "error"]
-    parts = [read_table(spark, data_dir, t).select(*cols) for t in ("market_replies", "headline_replies")]
-    parts.append(read_table(spark, data_dir, "feed_replies").select("request_id", F.col("feed_url").alias("url"), *cols[2:]))
-    for t in ("web_pages", "company_pages"):
-        parts.append(
-            read_table(spark, data_dir, t).select(
-                F.col("page_id").alias("request_id"), "url", "fetched_at", "status", F.col("html").alias("body"),
-                F.lit(None).cast("string").alias("error"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "request_id",
-        "url",
-        F.col("fetched_at").alias("recorded_fetched_at"),
-        F.col("status").alias("recorded_status"),
-        F.col("body").alias("recorded_body"),
-        F.col("error").alias("recorded_error"),
-    )
+def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed reply of every requested URL of all services, after at most ten tries each."""
+    prepare(spark)
+    requests, tries = (read_table(spark, data_dir, name) for name in ("fetch_requests", "fetch_tries"))
+    return landed_replies(requests, tries).drop("succeeded")
 
 
-def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-fetch every landed request through the fetcher, answered from the recorded replies."""
+def shared_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with the reply it gets when requests for one URL within an hour share a fetch."""
     prepare(spark)
-    return fetch(landed_requests(spark, data_dir), transport=replay_transport, max_attempts=1, backoff_s=0)
+    requests, tries = (read_table(spark, data_dir, name) for name in ("fetch_requests", "fetch_tries"))
+    replies = materialize(landed_replies(requests, tries), "replies")
+    served = serving_fetches(requests, replies, minutes=60)
+    answers = replies.select(F.col("request_id").alias("fetch_id"), "status", "body", "error")
+    return served.join(answers, "fetch_id").select("request_id", "url", "fetch_id", "status", "body", "error")

@@ -155,7 +155,7 @@ def statement_rows(pages: DataFrame) -> DataFrame:
         "dataset",
         "fetched_at",
         F.col("pos").cast("int").alias("pos"),
-        F.col("l")[0].alias("item"),
+        F.get("l", F.lit(0)).alias("item"),
         "periods",
         values.alias("values"),
         (F.col("periods").isNotNull() & (F.size(values) == F.size("periods"))).alias("accepted"),

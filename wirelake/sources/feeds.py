@@ -16,14 +16,16 @@ ITEM_SCHEMA = "title STRING, link STRING, description STRING, pubDate STRING, gu
 FEED_SCHEMA = f"channel STRUCT<item: ARRAY<STRUCT<{ITEM_SCHEMA}>>>"
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
-_BETWEEN = r"(?:\s+|<!--.*?-->)*+"
-_RSS_START = rf"(?s)^\x{{FEFF}}?\s*(?:<\?xml[^>]*\?>)?{_BETWEEN}<rss[\s>]"
+_BETWEEN = r"(?:\s+|<!--.*?-->|<\?.*?\?>)*+"
+_DOCTYPE = r"(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)?"
+_RSS_START = rf"(?s)^\x{{FEFF}}?{_BETWEEN}{_DOCTYPE}{_BETWEEN}<rss[\s>]"
 _RSS_END = rf"(?s)</rss\s*>{_BETWEEN}$"
 
 
 def is_rss_document(body: Column) -> Column:
     """True for text that opens with an ``<rss>`` root and ends with its closing tag, whatever
-    white space and comments lie around it (and a declaration before it); cut bodies and other documents are not feeds."""
+    white space, comments and instructions lie around it (and a document type before it); cut
+    bodies and other documents are not feeds."""
     return body.isNotNull() & body.rlike(_RSS_START) & body.rlike(_RSS_END)
 
 

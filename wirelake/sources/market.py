@@ -131,7 +131,7 @@ def daily_prices(replies: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
     def num(name: str) -> Column:
-        return F.col("v").getField(name).try_cast("double")
+        return decimal(F.col("v").getField(name))
 
     return days.select(
         "request_id",
@@ -179,7 +179,7 @@ def rate_reply_maxima(replies: DataFrame) -> DataFrame:
         "request_id", "fetched_at", F.lower("function").alias("series"), F.from_json("body", RATE_SCHEMA).alias("b")
     )
     usable_dates = F.transform(
-        F.filter(F.col("b.data"), lambda e: (e["value"] == ".") | e["value"].try_cast("double").isNotNull()),
+        F.filter(F.col("b.data"), lambda e: (e["value"] == ".") | decimal(e["value"]).isNotNull()),
         lambda e: iso_date(e["date"]),
     )
     return r.select("series", "request_id", "fetched_at", F.array_max(usable_dates).alias("_reply_max"))
@@ -252,7 +252,7 @@ def news_main(items: DataFrame) -> DataFrame:
         F.col("a.source").alias("source"),
         F.col("a.category_within_source").alias("category_within_source"),
         F.col("a.source_domain").alias("source_domain"),
-        F.col("a.overall_sentiment_score").try_cast("double").alias("overall_sentiment_score"),
+        decimal(F.col("a.overall_sentiment_score")).alias("overall_sentiment_score"),
         F.col("a.overall_sentiment_label").alias("overall_sentiment_label"),
     )
 

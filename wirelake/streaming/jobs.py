@@ -152,7 +152,8 @@ def price_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after streaming every landed air-quality reply."""
     root = _run(spark, data_dir, "air_replies", air_stream, "air-stream")
-    return spark.read.parquet(f"{root}/readings").select(*FLAT_COLUMNS)
+    empty = air.flat(air.records(air.readings(read_table(spark, data_dir, "air_replies")))).select(*FLAT_COLUMNS)
+    return spark.read.schema(empty.schema).parquet(f"{root}/readings")  # a table without readings has no files
 
 
 def feed_kv_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
