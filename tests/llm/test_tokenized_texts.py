@@ -14,7 +14,7 @@ import pytest
 from wirelake.llm import alignment, importance, packing, sentence_pieces, tokens
 from wirelake.llm.tokens import tokenizer_path
 
-WORDS, BYTES, PIECES = (tokenizer_path(name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
+WORDS, BYTES, PIECES = (tokenizer_path(name) for name in ("word_bpe_49k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
 # Made up: what tokenizers treat in a special way, odd white space, composed and foreign letters, control characters.
 ATOMS = ["a", "the", "The", "don't", "'s", "'", " ", "  ", "\n", "\n\n", "\t", "\r\n", " ", " ", "▁", "é", "é", "ß", "İ", "中文", "🙂"]
 ATOMS += [",", "...", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "<s>", "<0x0A>", "\x00", "\x85", "12", "½", "×", "=", "̸", "THE!!", "\\", "-", "foo"]
@@ -36,7 +36,7 @@ def documents(spark):
 def byte_model():
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_file(BYTES)
+    model = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     model.encode_special_tokens = True
     return model
 
@@ -68,7 +68,7 @@ def test_pieces_give_the_ids_of_whole_texts(byte_model, piece_model):
 
 
 def test_a_full_table_starts_anew(monkeypatch, piece_model):
-    monkeypatch.setattr(tokens, "KNOWN_IDS", 50)
+    monkeypatch.setattr(tokens.PieceTokenizer, "known_ids", 50)
     texts = [t for t in odd_texts(200, seed=3) if t]
     assert encoded(tokens.PieceTokenizer(PIECES), [" " + t for t in texts]) == [piece_model.encode(t) for t in texts]
 
@@ -142,9 +142,9 @@ def test_alignment_equals_comparing_all_tokens(spark, byte_model, piece_model):
 
 def test_long_stretches_are_skipped_whole():
     ends = list(range(1, 1000))
-    assert alignment.irregular_groups(ends, ends) == ([], [], [], [])
-    assert alignment.irregular_groups(ends, ends[:500] + ends[501:]) == ([500, 502], [500, 501], [500, 501], [500, 500])
-    assert alignment.irregular_groups([], []) == ([], [], [], [])
+    assert alignment.irregular_groups(ends, ends) == []
+    assert alignment.irregular_groups(ends, ends[:500] + ends[501:]) == [500, 500, 502, 501]
+    assert alignment.irregular_groups([], []) == []
 
 
 def plain_grams(text):

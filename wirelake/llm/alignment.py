@@ -19,64 +19,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wirelake.llm.tokens import ByteTokenizer, PieceTokenizer, TextTokenizer, byte_slices, expand, tokenizer_path
+from wirelake.llm.tokens import ByteTokenizer, PieceTokenizer, byte_slices, expand, tokenizer_path
 from wirelake.sinks.store import materialize
 
 PAIR = 1 << 32
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+SHORT_RUN = 16
 _ALIGNED = "block long, doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
 
 
-def irregular_groups(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
+def irregular_groups(a: list[int], b: list[int]) -> list[int]:
     """Where two lists of end positions, both rising to the same last one, are not one to one.
 
-    Returns the bounds of these groups in ``a`` and in ``b`` (begin, end, begin, end, ...), and the
-    pairs of overlapping tokens in them as two lists of token numbers.
+    Every such group gives four numbers: where it begins in ``a`` and in ``b``, and where it ends there.
     """
-    bounds_a, bounds_b, links_a, links_b = [], [], [], []
+    groups: list[int] = []
+    n, a, b = len(a), [*a, -1], [*b, -2]  # the last ones are never equal
     i = j = 0
     while True:
-        width = 1
-        while a[i : i + width] == b[j : j + width] and i < len(a):
-            i, j, width = i + width, j + width, 2 * width
-        while width > 1:
-            width //= 2
-            if a[i : i + width] == b[j : j + width]:
-                i, j = i + width, j + width
-        if i >= len(a):
-            return bounds_a, bounds_b, links_a, links_b
-        bounds_a.append(i)
-        bounds_b.append(j)
-        while True:
-            links_a.append(i)
-            links_b.append(j)
-            end_a, end_b = a[i], b[j]
-            i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-            if end_a == end_b:
-                break
-        bounds_a.append(i)
-        bounds_b.append(j)
-
-
-def _inner(bounds: list[int], n: int) -> tuple[np.ndarray, np.ndarray]:
+        near = i + SHORT_RUN  # short runs are quicker to walk
+        while a[i] == b[j] and i < near:
+            i, j = i + 1, j + 1
+        if i == near:
+            width = SHORT_RUN
+            while a[i : i + width] == b[j : j + width]:
+                i, j, width = i + width, j + width, 2 * width
+            while width > 1:
+                width //= 2
+                if a[i : i + width] == b[j : j + width]:
+                    i, j = i + width, j + width
+        if i >= n:
+            return groups
+        begin_a, begin_b, end_a, end_b = i, j, a[i], b[j]
+        while end_a != end_b:
+            if end_a < end_b:
+                i += 1
+                end_a = a[i]
+            else:
+                j += 1
+                end_b = b[j]
+        i, j = i + 1, j + 1
+        groups += (begin_a, begin_b, i, j)
+
+
+def _inner(begins: np.ndarray, ends: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Of ``n`` tokens, which lie outside the groups with these bounds, and which end a group or lie outside."""
-    begins, ends = np.array(bounds, np.int64).reshape(-1, 2).T
     regular, closing = np.ones(n, bool), np.ones(n, bool)
     regular[expand(begins, ends - begins)] = False
     closing[expand(begins, ends - begins - 1)] = False
     return regular, closing
 
 
-def _same_texts(found: list[tuple[TextTokenizer, np.ndarray, np.ndarray]], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For every text, whether the tokens of all tokenizers spell it exactly."""
+def _same_texts(spelled: list[tuple[np.ndarray, np.ndarray]], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For every text, whether all tokenizers spell it exactly, given their bytes and where each text ends in them."""
     same = np.ones(len(bounds) - 1, bool)
-    for tokenizer, ids, at in found:
-        spelled, ends = tokenizer.spell(ids)
-        if not np.array_equal(spelled, data):
-            places = np.concatenate(([0], ends))[at]
+    for text, at in spelled:
+        if not np.array_equal(text, data):
             same &= [
-                np.array_equal(spelled[a:b], data[c:d])
-                for a, b, c, d in zip(places, places[1:], bounds, bounds[1:], strict=False)
+                np.array_equal(text[a:b], data[c:d]) for a, b, c, d in zip(at, at[1:], bounds, bounds[1:], strict=False)
             ]
     return same
 
@@ -103,12 +103,17 @@ def aligned_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str)
         block = TaskContext.get().partitionId() * PAIR
         for batch in batches:
             for row, data, bounds in byte_slices(batch["spaced"], BLOCK_BYTES):
-                found = [(t, *t.encode(data, bounds)) for t in (first, second)]
-                same = _same_texts(found, data, bounds)
-                (ids_a, at_a), (ids_b, at_b) = (_without(ids, at, same) for _, ids, at in found)
-                ends_a, ends_b = (t.spell(ids)[1].tolist() for t, ids in ((first, ids_a), (second, ids_b)))
-                bounds_a, bounds_b, links_a, links_b = irregular_groups(ends_a, ends_b)
-                (regular_a, closing_a), (regular_b, closing_b) = _inner(bounds_a, len(ids_a)), _inner(bounds_b, len(ids_b))
+                (ids_a, at_a), (ids_b, at_b) = (t.encode(data, bounds) for t in (first, second))
+                (text_a, ends_a), (text_b, ends_b) = first.spell(ids_a), second.spell(ids_b)
+                starts = [np.concatenate(([0], ends))[at] for ends, at in ((ends_a, at_a), (ends_b, at_b))]
+                same = _same_texts([(text_a, starts[0]), (text_b, starts[1])], data, bounds)
+                if not same.all():
+                    (ids_a, at_a), (ids_b, at_b) = _without(ids_a, at_a, same), _without(ids_b, at_b, same)
+                    ends_a, ends_b = first.spell(ids_a)[1], second.spell(ids_b)[1]
+                groups = irregular_groups(ends_a.tolist(), ends_b.tolist())
+                begin_a, begin_b, end_a, end_b = np.fromiter(groups, np.int64, len(groups)).reshape(-1, 4).T
+                regular_a, closing_a = _inner(begin_a, end_a, len(ids_a))
+                regular_b, closing_b = _inner(begin_b, end_b, len(ids_b))
 
                 # ids in the order of the written groups: those of A, then those of B, group by group
                 group_ends_a, group_ends_b = (np.flatnonzero(c) + 1 for c in (closing_a, closing_b))
@@ -120,18 +125,21 @@ def aligned_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str)
                 text = written.take(pa.array(codes))
                 places = np.frombuffer(text.buffers()[1], np.int32)[at_a + at_b] if len(text) else np.zeros(len(at_a), np.int32)
                 joined = (text.buffers()[2] or b"") if len(text) else b""
-                groups = [bytes(joined[a : max(a, b - 1)]) for a, b in zip(places.tolist(), places[1:].tolist(), strict=False)]
-
-                link_a = np.concatenate([np.flatnonzero(regular_a), np.array(links_a, np.int64)])
-                link_b = np.concatenate([np.flatnonzero(regular_b), np.array(links_b, np.int64)])
-                pairs, codes = np.unique(ids_a[link_a] * np.int64(PAIR) + ids_b[link_b], return_inverse=True)
-                owner = np.searchsorted(at_a, link_a, "right") - 1
-                held, times = np.unique(owner * len(pairs) + codes, return_counts=True)
+                spelled = [bytes(joined[a : max(a, b - 1)]) for a, b in zip(places.tolist(), places[1:].tolist(), strict=False)]
+
+                # in irregular groups, a token overlaps the one that covers its end; common ends count once
+                mixed_a, mixed_b = np.flatnonzero(~regular_a), np.flatnonzero(~regular_b & ~closing_b)
+                link_a = np.concatenate([np.flatnonzero(regular_a), mixed_a, np.searchsorted(ends_a, ends_b[mixed_b])])
+                link_b = np.concatenate([np.flatnonzero(regular_b), np.searchsorted(ends_b, ends_a[mixed_a]), mixed_b])
+                linked = pa.array(ids_a[link_a] * np.int64(PAIR) + ids_b[link_b]).dictionary_encode()
+                pairs = linked.dictionary.to_numpy()
+                owner = np.repeat(np.arange(len(same)), np.diff(at_a))[link_a]
+                held, times = np.unique(owner * len(pairs) + linked.indices.to_numpy(), return_counts=True)
                 lists = np.searchsorted(held, np.arange(len(at_a)) * len(pairs)).astype(np.int32)
                 n_groups = np.diff(np.concatenate(([0], np.cumsum(closing_a)))[at_a])
                 columns = [
                     np.full(len(same), block), batch["doc_id"].slice(row, len(same)), np.diff(at_a), np.diff(at_b), n_groups,
-                    pa.array(groups, pa.binary()).cast(pa.string()),
+                    pa.array(spelled, pa.binary()).cast(pa.string()),
                     *(pa.ListArray.from_arrays(lists, pa.array(v)) for v in (pairs[held % max(len(pairs), 1)], times)),
                 ]
                 names = ["block", "doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"]
@@ -176,7 +184,7 @@ def link_support(aligned: DataFrame) -> DataFrame:
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how two public tokenizers align and how common its token pairs are."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    aligned = aligned_tokens(documents, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    aligned = aligned_tokens(documents, tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]

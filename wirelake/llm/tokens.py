@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from base64 import b64decode
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -15,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KNOWN_IDS = 6_000_000
+from wirelake.llm.token_rollups import SPLIT
+
 SLICE_BYTES = 8 << 20
 
 _BYTES = np.arange(256)
@@ -55,11 +57,13 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class PieceTable:
     """The ids of distinct pieces, encoded once by ``encode`` (strings to id lists) and remembered.
 
-    The table starts anew when it holds more than ``KNOWN_IDS`` ids, which bounds its memory.
+    The table starts anew when it holds more than ``most`` ids, which bounds its memory: a million take
+    some 60 MB.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int):
         self._encode = encode
+        self.most = most
         self._forget()
 
     def _forget(self) -> None:
@@ -78,7 +82,7 @@ class PieceTable:
         """Ids of the pieces of ``data`` that begin at ``cuts``, and where each piece's ids begin (and the last end)."""
         if not len(cuts):
             return np.zeros(0, np.int32), np.zeros(1, np.int64)
-        if len(self._ids) > KNOWN_IDS:
+        if len(self._ids) > self.most:
             self._forget()
         bounds = pa.py_buffer(np.append(cuts, len(data)).astype(np.int64))
         pieces = pa.LargeStringArray.from_buffers(len(cuts), bounds, pa.py_buffer(data)).dictionary_encode()
@@ -94,9 +98,10 @@ class TextTokenizer:
     """Token ids of texts; subclasses say where texts may be cut and how pieces are encoded."""
 
     _open: dict[tuple[type, str], TextTokenizer] = {}
+    known_ids = 2_000_000
 
     def __init__(self, path: str):
-        self.table = PieceTable(self.encode_pieces)
+        self.table = PieceTable(self.encode_pieces, self.known_ids)
 
     @classmethod
     def of(cls, path: str) -> TextTokenizer:
@@ -139,13 +144,6 @@ def _as_written(word: str) -> str:
     return word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(_HIDDEN)
 
 
-def _open_tokenizer(path: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 def _after_letter(data: np.ndarray) -> np.ndarray:
     """For every byte but the first, whether the character before is a letter of A-Z, a-z or U+00C0 to U+00FF."""
     before = data[:-1]
@@ -155,7 +153,6 @@ def _after_letter(data: np.ndarray) -> np.ndarray:
 
 
 _MARK = np.isin(_BYTES, [*b"!\"#$%&'()*+,-./:;<=>?@[]^_`{}~\\"])
-_NO_GAP = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])  # no first byte of a wider blank either
 
 
 class WordTokenizer(TextTokenizer):
@@ -165,9 +162,14 @@ class WordTokenizer(TextTokenizer):
     doesn't count, so that special tokens such as ``<|endoftext|>`` stay whole.
     """
 
+    known_ids = 5_000_000
+
     def __init__(self, path: str):
         super().__init__(path)
-        self.tokenizer = _open_tokenizer(path)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         plain, whole = self.tokenizer.model.tokenize, self.tokenizer.encode
@@ -186,39 +188,25 @@ class WordTokenizer(TextTokenizer):
 
 
 class ByteTokenizer(TextTokenizer):
-    """A byte-level tokenizer file that splits texts into words with one leading blank, numbers, marks and white space.
+    """A byte-level tokenizer given as ranks: lines of a token in base 64 and its id.
 
-    The strings of special tokens count as ordinary text. The last blank of a gap belongs to the
-    word after it, so texts are cut there, around single line feeds, and between a letter and a mark.
+    The strings of special tokens count as ordinary text.
     """
 
     def __init__(self, path: str):
-        super().__init__(path)
-        self.tokenizer = _open_tokenizer(path)
-        self.tokenizer.encode_special_tokens = True
-        byte_of = {chr(byte): byte for byte in _SHOWN} | {mark: byte for byte, mark in _HIDDEN.items()}
-        spelled = dict.fromkeys(range(self.tokenizer.get_vocab_size()), b"")
-        for name, number in self.tokenizer.get_vocab().items():
-            spelled[number] = bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode()
-        self.token_bytes = pa.array(spelled.values(), pa.large_binary())
+        from tiktoken import Encoding
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        plain, whole = self.tokenizer.model.tokenize, self.tokenizer.encode
-        found = []
-        for piece in pieces:
-            if _PLAIN_WORD.fullmatch(piece):
-                found.append([token.id for token in plain(_as_written(piece))])
-            else:
-                found.append(whole(piece, add_special_tokens=False).ids)
-        return found
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        spelled = dict.fromkeys(range(max(ranks.values()) + 1), b"") | {rank: token for token, rank in ranks.items()}
+        self.token_bytes = pa.array(spelled.values(), pa.large_binary())
 
-    def may_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        cut = _MARK[data[1:]] & _after_letter(data)
-        gap = (data[:-1] == 32) | (data[:-1] == 10)  # followed by something that is surely no white space
-        gap &= _NO_GAP[data[1:]]
-        gap[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False  # a gap that ends its text
-        cut[:-1] |= gap[1:]
-        return cut | (gap & (data[:-1] == 10))
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text, ends = data.tobytes(), bounds.tolist()
+        spans = zip(ends, ends[1:], strict=False)
+        found = [np.array(self.encoding.encode_ordinary(text[a:b].decode()), np.int32) for a, b in spans]
+        return np.concatenate([np.zeros(0, np.int32), *found]), np.cumsum([0, *map(len, found)])
 
 
 class PieceTokenizer(TextTokenizer):
