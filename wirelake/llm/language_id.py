@@ -21,6 +21,7 @@ from wirelake.llm.grams import TextSlice, text_slices
 UNDETERMINED = "und"
 FEATURES = 2048
 SAMPLE = 8_000
+FITTED_TOGETHER = 1_000
 _GRAM_STEPS = np.array([40503, 2654435761, 2246822519], np.uint32)
 
 
@@ -72,11 +73,17 @@ class LanguageModel:
             return cls([], np.zeros((0, 1), np.float32), np.zeros((FEATURES + 1, 1), np.float32))
         code = codewords(len(languages))
         which = np.searchsorted(languages, labels)
-        weight = 1 / np.bincount(which)[which] / len(languages)
-        x = np.hstack([profiles, np.ones((len(profiles), 1), np.float32)])
-        weighted = x.T * weight.astype(np.float32)
-        gram = (weighted @ x).astype(np.float64) + penalty * np.eye(x.shape[1])
-        return cls(languages, code, np.linalg.solve(gram, weighted @ code[which]).astype(np.float32))
+        weight = (1 / np.bincount(which)[which] / len(languages)).astype(np.float32)
+        gram = penalty * np.eye(profiles.shape[1] + 1)
+        moments = np.zeros((profiles.shape[1] + 1, code.shape[1]))
+        for at in range(0, len(profiles), FITTED_TOGETHER):  # so that only a few rows are held in full precision
+            some = slice(at, at + FITTED_TOGETHER)
+            x = np.ones((len(which[some]), profiles.shape[1] + 1), np.float32)
+            x[:, :-1] = profiles[some]
+            weighted = x.T * weight[some]
+            gram += weighted @ x
+            moments += weighted @ code[which[some]]
+        return cls(languages, code, np.linalg.solve(gram, moments).astype(np.float32))
 
     def decode(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the nearest codeword for each text, and how sure that is (0 to 1)."""
@@ -107,8 +114,8 @@ def train(documents: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.binary())], ["lang", "profile"])
 
     found = drawn.select("lang", "text").mapInArrow(run, "lang string, profile binary").toArrow()
-    profiles = np.frombuffer(b"".join(found["profile"].to_pylist()), np.float16).reshape(-1, FEATURES)
-    return LanguageModel.fit(profiles.astype(np.float32), found["lang"].to_pylist())
+    profiles = np.frombuffer(found["profile"].combine_chunks().buffers()[2] or b"", np.float16).reshape(-1, FEATURES)
+    return LanguageModel.fit(profiles, found["lang"].to_pylist())
 
 
 def has_letter(text: str) -> Column:
