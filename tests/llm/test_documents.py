@@ -155,6 +155,19 @@ def line_distance(a, b):
     return row[-1]
 
 
+def test_bounds_agree_with_the_edit_distance():
+    random = np.random.default_rng(6)
+    for _ in range(3000):
+        a = "".join(random.choice(list("ab c"), random.integers(0, 14)))
+        b = list(a) if random.random() < 0.7 else list(random.choice(list("ab c"), random.integers(0, 14)))
+        for _ in range(random.integers(0, 4)):
+            at = random.integers(0, len(b) + 1)
+            b[at : at + random.integers(0, 2)] = random.choice(list("ab c"), random.integers(0, 2))
+        b = "".join(b)
+        distance = line_distance(a, b)
+        assert [line_dedup.are_similar(a, b, most) for most in range(8)] == [distance <= most for most in range(8)]
+
+
 def test_similar_table_rows_meet_among_many(spark):
     random = np.random.default_rng(4)
     names = ["".join(random.choice(list("abcdefghiklmnoprstu"), 24)) for _ in range(300)]
