@@ -128,6 +128,13 @@ def test_repeated_lines_go(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "other\n\n", 3: "third", 4: None, 5: ""}
 
 
+def test_lines_go_beside_columns_of_any_name(spark):
+    rows = [(1, "one line", 8, "p", "o"), (2, "one line\nanother", 16, "q", None)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, positions string, of string")
+    found = line_dedup.without_repeated_lines(made).collect()
+    assert sorted(map(tuple, found)) == [rows[0], (2, "another", 7, "q", None)]
+
+
 def test_short_similar_lines_go(spark):
     random = np.random.default_rng(3)
     known = ["".join(random.choice(list("abcdefghiklmnoprstu"), random.integers(2, 10))) for _ in range(3000)]
