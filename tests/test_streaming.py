@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
+from wirelake.plans import air
 from wirelake.plans import feeds as fd
 from wirelake.plans import headlines as h
 from wirelake.plans import market as mk
@@ -67,3 +68,16 @@ def test_feed_kv_stream_equals_batch(spark, sf001, scratch):
     _run_in_steps(spark, replies, f"{scratch}/landing", sj.feed_kv_stream, f"{scratch}/out")
     got = KeyedTable(spark, f"{scratch}/out/kv", "key", fd.LOAD_ORDER).read().select("key", "value")
     assert rows_of(got) == rows_of(fd.kv_write(spark, sf001))
+
+
+def _landed_in_parts(spark, data_dir, table, scratch):
+    """The landed table as a folder of several files."""
+    spark.read.parquet(f"{data_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    return scratch
+
+
+def test_air_stream_reads_a_folder_of_files(spark, sf001, scratch):
+    got = sj.air_quality_stream(spark, _landed_in_parts(spark, sf001, "air_replies", scratch))
+    want = air.air_quality_flat(spark, sf001)
+    assert got.columns == want.columns
+    assert rows_of(got) == rows_of(want)

@@ -16,7 +16,7 @@ from wirelake.plans.market import PRICE_COLUMNS, load_prices
 from wirelake.session import prepare, run_dir
 from wirelake.sinks.kv import write_kv
 from wirelake.sinks.series import MarkedSeriesTable
-from wirelake.sinks.store import KeyedTable, path_exists
+from wirelake.sinks.store import KeyedTable, hadoop_fs, path_exists
 from wirelake.sources import air
 from wirelake.sources.feeds import feed_items
 from wirelake.sources.market import daily_prices
@@ -127,10 +127,19 @@ def feed_kv_stream(stream: DataFrame, root: str, available_now: bool = True) ->
 # ---- queries: each stream run over a landed table until it has been read -----------------
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stream of the landed table ``table``, which is one Parquet file or a folder of them."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    fs, hpath = hadoop_fs(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
+        return landed_stream(spark, path, "*", schema=read_table(spark, data_dir, table).schema)
+    return landed_stream(spark, data_dir, f"{table}.parquet")
+
+
 def _run(spark: SparkSession, data_dir: str, table: str, job, name: str) -> str:
     prepare(spark)
     root = run_dir(spark, name)
-    job(landed_stream(spark, data_dir, f"{table}.parquet"), root).awaitTermination()
+    job(table_stream(spark, data_dir, table), root).awaitTermination()
     return root
 
 
@@ -153,7 +162,8 @@ def air_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after streaming every landed air-quality reply."""
     root = _run(spark, data_dir, "air_replies", air_stream, "air-stream")
     empty = air.flat(air.records(air.readings(read_table(spark, data_dir, "air_replies")))).select(*FLAT_COLUMNS)
-    return spark.read.schema(empty.schema).parquet(f"{root}/readings")  # a table without readings has no files
+    stored = spark.read.schema(empty.schema).parquet(f"{root}/readings")  # a table without readings has no files
+    return stored.select(*FLAT_COLUMNS)  # the column that parts the table is read last
 
 
 def feed_kv_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
