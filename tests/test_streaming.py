@@ -81,3 +81,8 @@ def test_air_stream_reads_a_folder_of_files(spark, sf001, scratch):
     want = air.air_quality_flat(spark, sf001)
     assert got.columns == want.columns
     assert rows_of(got) == rows_of(want)
+
+
+def test_feed_stream_reads_a_folder_of_files(spark, sf001, scratch):
+    got = sj.feed_kv_stream_query(spark, _landed_in_parts(spark, sf001, "feed_replies", scratch))
+    assert rows_of(got) == rows_of(fd.kv_write(spark, sf001))
