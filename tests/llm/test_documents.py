@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,6 +184,16 @@ def test_similar_table_rows_meet_among_many(spark):
     assert {r.doc_id for r in found if r.text} == set(range(300))
 
 
+def test_unlike_lines_of_few_syllables_are_not_compared():
+    random = np.random.default_rng(8)
+    syllables = ["".join(random.choice(list("aeinorst"), random.integers(2, 4))) + " " * (i % 2) for i in range(60)]
+    lines = [" ".join("".join(random.choice(syllables, 160)).split()) for _ in range(3000)]
+    lines += [line[:-9] + " another" for line in lines[:100]]
+    keyed = pa.Table.from_batches(line_dedup._keyed([pa.record_batch({"line": lines})])).sort_by([("key", "ascending"), ("line", "ascending")])
+    met = pa.Table.from_batches(line_dedup._met(keyed.combine_chunks().to_batches())).select(["a", "b"]).to_pylist()
+    assert 95 <= len({(r["a"], r["b"]) for r in met if r["b"] is not None}) <= 200
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     random = np.random.default_rng(2)
     syllables = {"x": ["ka", "to", "mi"], "y": ["bre", "flu", "gna"], "z": ["ost", "urn", "ilk"]}
