@@ -237,3 +237,11 @@ def test_token_totals_follow_changes(spark, scratch):
     change = spark.createDataFrame([("a", "en", "one two", "one two four"), (None, None, "x", None)], schema)
     assert [totals.commit(*x, path) for x in (("1", load), ("2", change), ("2", change))] == [True, True, False]
     assert [(r.source, r.documents, r.tokens) for r in totals.read().collect()] == [("a", 2, 4)]
+
+
+def test_lines_share_runs_before_their_distance_counts():
+    # Made up: the same words with one altered, and other words of the same syllables.
+    line = "the red house stands on the other side of the old stone bridge"
+    assert line_dedup.share_runs(line, line.replace("stone", "steel"))
+    assert not line_dedup.share_runs(line, "then others stood beside a bridle as the hours of rest ended")
+    assert line_dedup.share_runs("own", "own")
