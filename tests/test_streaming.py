@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
@@ -76,6 +78,13 @@ def _landed_in_parts(spark, data_dir, table, scratch):
     return scratch
 
 
+def _landed_beside_partitions(spark, data_dir, table, scratch):
+    """The landed table as one file, in a folder where another table is partitioned by a column."""
+    spark.range(4).selectExpr("id", "id % 2 AS day").write.partitionBy("day").parquet(f"{scratch}/other.parquet")
+    shutil.copy(f"{data_dir}/{table}.parquet", f"{scratch}/{table}.parquet")
+    return scratch
+
+
 def test_air_stream_reads_a_folder_of_files(spark, sf001, scratch):
     got = sj.air_quality_stream(spark, _landed_in_parts(spark, sf001, "air_replies", scratch))
     want = air.air_quality_flat(spark, sf001)
@@ -96,3 +105,8 @@ def test_headline_stream_reads_a_folder_of_files(spark, sf001, scratch):
 def test_price_stream_reads_a_folder_of_files(spark, sf001, scratch):
     got = sj.price_stream_watermark(spark, _landed_in_parts(spark, sf001, "market_replies", scratch))
     assert rows_of(got) == rows_of(mk.price_history_load(spark, sf001))
+
+
+def test_feed_stream_reads_one_file_beside_a_partitioned_table(spark, sf001, scratch):
+    got = sj.feed_kv_stream_query(spark, _landed_beside_partitions(spark, sf001, "feed_replies", scratch))
+    assert rows_of(got) == rows_of(fd.kv_write(spark, sf001))

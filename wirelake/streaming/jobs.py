@@ -130,10 +130,12 @@ def feed_kv_stream(stream: DataFrame, root: str, available_now: bool = True) ->
 def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A stream of the landed table ``table``, which is one Parquet file or a folder of them."""
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    schema = read_table(spark, data_dir, table).schema
     fs, hpath = hadoop_fs(spark, path)
     if fs.getFileStatus(hpath).isDirectory():
-        return landed_stream(spark, path, "*", schema=read_table(spark, data_dir, table).schema)
-    return landed_stream(spark, data_dir, f"{table}.parquet")
+        return landed_stream(spark, path, "*", schema=schema)
+    # Streams take a single file only by a pattern. The folder around it holds other tables, whose partitions are not this one's.
+    return landed_stream(spark, f"{data_dir.rstrip('/')}/{{{table}}}.parquet", "*", schema=schema)
 
 
 def _run(spark: SparkSession, data_dir: str, table: str, job, name: str) -> str:
