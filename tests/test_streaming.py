@@ -110,3 +110,8 @@ def test_price_stream_reads_a_folder_of_files(spark, sf001, scratch):
 def test_feed_stream_reads_one_file_beside_a_partitioned_table(spark, sf001, scratch):
     got = sj.feed_kv_stream_query(spark, _landed_beside_partitions(spark, sf001, "feed_replies", scratch))
     assert rows_of(got) == rows_of(fd.kv_write(spark, sf001))
+
+
+def test_headline_stream_reads_one_file_beside_a_partitioned_table(spark, sf001, scratch):
+    got = sj.headline_stream_upsert(spark, _landed_beside_partitions(spark, sf001, "headline_replies", scratch))
+    assert rows_of(got) == rows_of(h.headlines_load(spark, sf001))
