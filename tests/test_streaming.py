@@ -115,3 +115,8 @@ def test_feed_stream_reads_one_file_beside_a_partitioned_table(spark, sf001, scr
 def test_headline_stream_reads_one_file_beside_a_partitioned_table(spark, sf001, scratch):
     got = sj.headline_stream_upsert(spark, _landed_beside_partitions(spark, sf001, "headline_replies", scratch))
     assert rows_of(got) == rows_of(h.headlines_load(spark, sf001))
+
+
+def test_price_stream_reads_one_file_beside_a_partitioned_table(spark, sf001, scratch):
+    got = sj.price_stream_watermark(spark, _landed_beside_partitions(spark, sf001, "market_replies", scratch))
+    assert rows_of(got) == rows_of(mk.price_history_load(spark, sf001))
