@@ -3,6 +3,7 @@ export round trip."""
 
 from __future__ import annotations
 
+import glob
 import html as htmllib
 import os
 import re
@@ -136,6 +137,18 @@ def test_reexport_replaces_partitions(spark, sf001, scratch):
     assert rows_of(fn.read_statement_export(spark, f"{scratch}/statements")) == first
 
 
+def test_many_small_files_are_written_by_several_tasks(spark, scratch):
+    # Made up: one overview page per company, with one line of key data.
+    html = '<ul><li class="kv__item"><small class="label">Open</small><span class="primary">1</span></li></ul>'
+    pages = spark.range(200).selectExpr("id AS page_id", "concat('T', id) AS ticker", "'overview' AS dataset", "id AS fetched_at", "200 AS status")
+    requests = pages.selectExpr("ticker", "'key_data' AS dataset", "'overview' AS page_dataset")
+    status = fn.export_json(requests, pages.withColumn("html", F.lit(html)), f"{scratch}/export")
+    assert status.where("status = 'ok'").count() == 200
+    files = glob.glob(f"{scratch}/export/key_data/dataset=key_data/ticker=*/part-*.json")
+    assert len(files) == 200
+    assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 3
+
+
 def test_watchlist_and_requests_match_reference_sql(spark, data):
     from tests.helpers import assert_same, duck
     from wirelake.plans.sql import reference_sql

@@ -18,6 +18,9 @@ from wirelake.sources.replies import read_table
 WATCHLIST = "watchlist"
 PAGES = "company_pages"
 
+#: JSON files that one task writes. They are small, so creating them takes most of the time, not their bytes.
+FILES_PER_TASK = 50
+
 EXPORT_SCHEMA = "item STRING, period STRING, value STRING, dataset STRING, ticker STRING"
 COMPETITOR_SCHEMA = "pos INT, name STRING, chg STRING, market_cap STRING, dataset STRING, ticker STRING"
 KEY_DATA_SCHEMA = "pos INT, label STRING, value STRING, dataset STRING, ticker STRING"
@@ -128,12 +131,13 @@ def export_json(
             "pos", "label", "value", "dataset", "ticker"
         ),
     }
+    tasks = ok.count() // FILES_PER_TASK + 1
     for name, df in writes.items():
         # Each (dataset, ticker) folder holds one chosen page's rows, so hashing on the
         # partition columns keeps tasks small and writes one file per folder rather than one
-        # per task and folder.
+        # per task and folder. With a number given, Spark doesn't merge them into a few tasks by size.
         (
-            df.repartition("dataset", "ticker")
+            df.repartition(tasks, "dataset", "ticker")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("ignoreNullFields", "false")
