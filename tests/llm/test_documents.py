@@ -176,6 +176,26 @@ def test_bounds_agree_with_the_edit_distance():
         assert [line_dedup.are_similar(a, b, most) for most in range(8)] == [distance <= most for most in range(8)]
 
 
+def test_names_tell_whether_lengths_match():
+    lines = ["é" * n for n in (1, 79, 80, 99, 100, 101, 125, 126, 150, 5000)]
+    [part] = line_dedup.text_slices(pa.array(lines))
+    names = line_dedup.line_names(part).view(np.int64)
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines):
+            ratio = min(len(a), len(b)) / max(len(a), len(b))
+            match = bool(line_dedup.lengths_match(names[i : i + 1], names[j : j + 1], 0.8)[0])
+            assert match or ratio < 0.8, (len(a), len(b))
+            assert not match or ratio > 0.77, (len(a), len(b))
+
+
+def test_lines_of_other_lengths_are_not_compared():
+    # All lines begin alike, and their lengths differ by a third or more.
+    lines = ["the same beginning of many lines " * 8 + "".join(chr(97 + i * i % 26) for i in range(n)) for n in (0, 140, 400, 900)]
+    keyed = pa.Table.from_batches(line_dedup._keyed([pa.record_batch({"line": lines})])).sort_by([("key", "ascending"), ("line", "ascending")])
+    met = pa.Table.from_batches(line_dedup._met(keyed.combine_chunks().to_batches()))
+    assert met.num_rows == 0
+
+
 def test_similar_table_rows_meet_among_many(spark):
     random = np.random.default_rng(4)
     names = ["".join(random.choice(list("abcdefghiklmnoprstu"), 24)) for _ in range(300)]
