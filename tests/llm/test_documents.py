@@ -185,7 +185,7 @@ def test_names_tell_whether_lengths_match():
             ratio = min(len(a), len(b)) / max(len(a), len(b))
             match = bool(line_dedup.lengths_match(names[i : i + 1], names[j : j + 1], 0.8)[0])
             assert match or ratio < 0.8, (len(a), len(b))
-            assert not match or ratio > 0.77 or ratio < 1 / 50, (len(a), len(b))  # names repeat beyond a factor of some 50
+            assert not match or ratio > 0.77 or ratio < 1 / 42, (len(a), len(b))  # names repeat after a factor of e ** 4, less the margin
 
 
 def test_lines_of_other_lengths_are_not_compared():
