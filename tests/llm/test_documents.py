@@ -43,6 +43,27 @@ def test_groups_equal_all_pairs(documents):
     assert {i: group.index(group[i]) for i in found} == {i: r.component_id for i, r in found.items()}
 
 
+def test_large_groups_are_parted_before_texts_are_sent(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{w}" for w in rng.integers(0, 10**6, 3000)) for _ in range(130)]
+    texts[7] = texts[8] + " end"
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = rows.mapInArrow(ngram_join._describe(5, 0.8, 0.25), ngram_join._DESCRIBED)
+    names = {r.doc_id: r.signature for r in sets.select("doc_id", "signature").collect()}
+    met = spark.createDataFrame([(names[0], names[i]) for i in range(1, 130)], "a long, b long")
+    blocks = ngram_join._blocks(met, sets, rows, 5, 0.8).collect()
+    assert sorted(r.doc_id for r in blocks) == [7, 8]
+    assert len({r.block for r in blocks}) == 1
+
+
+def test_groups_do_not_depend_on_the_size_of_cells(documents, monkeypatch):
+    rows = documents.select("doc_id", "text")
+    want = sorted(ngram_join.ngram_groups(rows, 3, 0.5).collect())
+    monkeypatch.setattr(ngram_join, "CELL", 2)
+    monkeypatch.setattr(ngram_join, "SHAPE_CELL", 3)
+    assert sorted(ngram_join.ngram_groups(rows, 3, 0.5).collect()) == want
+
+
 def test_quality_counts(spark, documents):
     def expected(text):
         found, lines = words(text), [x for x in (text or "").split("\n") if words(x)]

@@ -3,7 +3,8 @@
 1. Every text becomes its set of distinct word n-grams and emits keys that similar sets are
    bound to share (:mod:`wirelake.llm.set_parts`).
 2. Sets that meet under a key, and whose sizes and coarse histograms allow the similarity, are
-   gathered into blocks; large blocks are split into pairs of cells of bounded size.
+   gathered into blocks. Large groups are first parted by finer histograms; what stays large is
+   split into pairs of cells of bounded size.
 3. Within a block the sets are stored in a prefix tree under one common order. A walk down the
    tree keeps each probe's overlap with the path, so sets with a common beginning share that
    work, and leaves a subtree once the lengths that remain cannot reach the similarity.
@@ -32,6 +33,8 @@ from wirelake.sinks.store import materialize
 BINS = 64
 SMALL_KEY = 32
 CELL = 100
+FINE_BINS = 1024  # in 64 bins, large unlike sets of one size look alike
+SHAPE_CELL = 500  # cells of fine histograms, which are far smaller than long texts
 
 
 def ngram_groups(
@@ -54,7 +57,7 @@ def ngram_groups(
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     sets = materialize(texts.mapInArrow(_describe(words, similarity, spare), _DESCRIBED), "ngram-sets")
-    groups = components(_links(texts, _blocks(_candidates(sets, similarity), sets, similarity), words, similarity))
+    groups = components(_links(texts, _blocks(_candidates(sets, similarity), sets, texts, words, similarity), words, similarity))
     labelled = (
         sets.select("doc_id", "n_shingles", "signature")
         .join(groups.select(F.col("node").alias("signature"), "component"), "signature", "left")
@@ -152,23 +155,59 @@ def _may_be_similar(similarity: float):
     return run
 
 
-def _blocks(candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _blocks(candidates: DataFrame, sets: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """Where each distinct set is compared: ``doc_id`` of one holder, ``signature``, ``block``, ``side``.
 
-    A connected group of at most ``CELL`` sets is one block. A larger one is cut into cells by set
-    size and hash, and every two cells whose sizes can match make a block with sides 0 and 1
-    (2: compared with all).
+    Many sets of a large group only met a common partner. Such a group is parted into those that
+    their fine histograms connect, so that few texts have to be sent to several blocks.
     """
     members = (
         sets.join(components(candidates).withColumnRenamed("node", "signature"), "signature")
         .groupBy("component", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     )
+    members = materialize(members, "ngram-members")
+    large = members.groupBy("component").count().where(F.col("count") > CELL).select("component")
+    large = materialize(large, "ngram-large-groups")
+    if not large.isEmpty():
+        crowd = materialize(members.join(large, "component", "left_semi"), "ngram-crowd")
+        holders = materialize(crowd.select("doc_id").distinct(), "ngram-crowd-holders")
+        shapes = texts.join(sent_if_small(holders), "doc_id", "left_semi").mapInArrow(_fine_shapes(words), "signature long, h binary")
+        shapes = materialize(shapes.dropDuplicates(["signature"]), "ngram-shapes")
+        placed = _placed(crowd, similarity, SHAPE_CELL).join(shapes, "signature").select("block", "side", "signature", "n", "h")
+        placed = placed.repartition("block").sortWithinPartitions("block")
+        parts = components(placed.mapInArrow(_connect_shapes(similarity), "a long, b long"))
+        parted = crowd.drop("component").join(parts.withColumnRenamed("node", "signature"), "signature")
+        members = members.join(large, "component", "left_anti").unionByName(parted)
+    return _placed(members, similarity, CELL).select("doc_id", "signature", "block", "side")
+
+
+def _fine_shapes(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, shapes = [], []
+            for found in shingle_sets(batch["text"], words):
+                counts = np.bincount((found & np.uint64(FINE_BINS - 1)).astype(np.int64), minlength=FINE_BINS)
+                names.append(signature(found))
+                shapes.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(shapes, pa.binary())], ["signature", "h"])
+
+    return run
+
+
+def _placed(members: DataFrame, similarity: float, size: int) -> DataFrame:
+    """The members of each group with the blocks (``block``, ``side``) in which they are compared.
+
+    A group of at most ``size`` sets is one block. A larger one is cut into cells by set size and
+    hash, and every two cells whose sizes can match make a block with sides 0 and 1 (2: compared
+    with all).
+    """
+    columns = [c for c in members.columns if c != "component"]
     width = math.log(1 / similarity) * 1.0001 if similarity < 1 else 1.0
-    members = materialize(members.withColumn("band", F.floor(F.log("n") / width)), "ngram-members")
+    members = materialize(members.withColumn("band", F.floor(F.log("n") / width)), "ngram-bands-of-members")
     whole = members.groupBy("component").agg(F.count("*").alias("total"))
-    bands = members.groupBy("component", "band").agg(F.ceil(F.count("*") / CELL).alias("cells"))
-    bands = materialize(bands.join(whole.where(F.col("total") > CELL), "component", "left_semi"), "ngram-bands")
+    bands = members.groupBy("component", "band").agg(F.ceil(F.count("*") / size).alias("cells"))
+    bands = materialize(bands.join(whole.where(F.col("total") > size), "component", "left_semi"), "ngram-bands")
     placed = members.join(bands, ["component", "band"], "left")
     for name, step in (("above", 1), ("below", -1)):
         beside = bands.select("component", (F.col("band") - step).alias("band"), F.col("cells").alias(name))
@@ -192,7 +231,47 @@ def _blocks(candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     below = up_to("below", lambda j: block(F.lit(1), band - 1, j, band, cell))
     alone = F.array(block(F.lit(2)))
     blocks = F.when(F.col("cells").isNull(), alone).otherwise(F.concat(same, above, below))
-    return placed.select("doc_id", "signature", F.explode(blocks).alias("b")).select("doc_id", "signature", "b.*")
+    return placed.select(*columns, F.explode(blocks).alias("b")).select(*columns, "b.*")
+
+
+def _connect_shapes(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, rest = ("side", "signature", "n", "h"), None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            block = rows["block"].to_numpy()
+            ends = np.flatnonzero(block[1:] != block[:-1]) + 1
+            for start, end in zip([0, *ends[:-1]], ends, strict=False):
+                yield _as_batch(connected_shapes(*(rows[c][start:end] for c in names), similarity))
+            rest = rows.slice(ends[-1] if len(ends) else 0)
+        if rest is not None:
+            yield _as_batch(connected_shapes(*(rest[c] for c in names), similarity))
+
+    return run
+
+
+def connected_shapes(side, signature, size, histogram, similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all sets of a block whose histograms allow the similarity.
+
+    Sides are those of :func:`similar_sets`. A set that is reached is not looked at again as a
+    partner, so a block of near copies takes hardly more than one comparison a set.
+    """
+    side, size, names = side.to_numpy(), size.to_numpy(), signature.to_pylist()
+    shapes = np.frombuffer(b"".join(histogram.to_pylist()), np.uint8).reshape(-1, FINE_BINS).astype(np.int16)
+    differ = (1 - similarity) / (1 + similarity)
+    links, left = [], np.arange(len(names))
+    while len(left) > 1:
+        first, left = int(left[0]), left[1:]
+        reached = [first]
+        while reached and len(left):
+            i = reached.pop()
+            near = np.abs(shapes[left] - shapes[i]).sum(axis=1) <= differ * (size[left] + size[i]) + 1e-6
+            near &= (side[left] != side[i]) | (side[i] == 2)
+            found, left = left[near].tolist(), left[~near]
+            links += [(names[first], names[j]) for j in found]
+            reached += found
+    return links
 
 
 def _links(texts: DataFrame, blocks: DataFrame, words: int, similarity: float) -> DataFrame:
