@@ -197,6 +197,21 @@ def test_bounds_agree_with_the_edit_distance():
         assert [line_dedup.are_similar(a, b, most) for most in range(8)] == [distance <= most for most in range(8)]
 
 
+def test_many_texts_are_compared_at_once():
+    random = np.random.default_rng(12)
+    a = ["".join(random.choice(list("abcdé "), random.integers(0, 300))) for _ in range(400)]
+    b = []
+    for x in a:
+        other = list(x)
+        for at in random.integers(0, len(x) + 1, random.integers(0, 2 + len(x) // 4)):
+            other[at : at + random.integers(0, 2)] = random.choice(list("abcdé "), random.integers(0, 2))
+        b.append("".join(other))
+    for similarity in (0.7, 0.8, 0.9):
+        expected = [line_dedup.edit_distance(x, y) <= int((1 - similarity) * max(len(x), len(y)) + 1e-9) for x, y in zip(a, b, strict=True)]
+        assert line_dedup.similar_texts(a, b, similarity).tolist() == expected
+        assert 20 < sum(expected) < 400
+
+
 def test_names_tell_whether_lengths_match():
     lines = ["é" * n for n in (1, 79, 80, 99, 100, 101, 125, 126, 150, 5000)]
     [part] = line_dedup.text_slices(pa.array(lines))
