@@ -250,6 +250,15 @@ def test_unlike_lines_of_few_syllables_are_not_compared():
     assert 95 <= len({(r["a"], r["b"]) for r in met if r["b"] is not None}) <= 200
 
 
+def test_pairs_grow_with_the_number_of_near_copies():
+    random = np.random.default_rng(9)
+    words = ["".join(random.choice(list("abcdefghiklmnoprstu"), 6)) for _ in range(40)]
+    lines = [" ".join([*words[: i % 40], f"other{i}", *words[i % 40 + 1 :]]) for i in range(1000)]
+    keyed = pa.Table.from_batches(line_dedup._keyed([pa.record_batch({"line": lines})])).sort_by([("key", "ascending"), ("line", "ascending")])
+    met = pa.Table.from_batches(line_dedup._met(keyed.combine_chunks().to_batches())).select(["a", "b"]).to_pylist()
+    assert 990 <= len({(r["a"], r["b"]) for r in met if r["b"] is not None}) <= 8000
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     random = np.random.default_rng(2)
     syllables = {"x": ["ka", "to", "mi"], "y": ["bre", "flu", "gna"], "z": ["ost", "urn", "ilk"]}
