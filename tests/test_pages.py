@@ -120,6 +120,30 @@ def test_malformed_html(spark):
     assert out[1].x.body is None and out[1].x["items"] is None
 
 
+def _walked(el):
+    """The elements below ``el``, by walking from child to child."""
+    return [x for child in el.child_elements() for x in (child, *_walked(child))]
+
+
+def test_elements_below_each_scope_follow_the_tree():
+    # Made-up tags: unclosed and unmatched ones, void and self-closing ones, text after the last.
+    page = "<p>a<br>b<div><p>c<table><tr><td>d<td><i/>e<tr><td>f</table></b><img/></div><ul><li>g<li><b>h<li>i</ul>j"
+    root = parse_html(page)
+    found = _walked(root)
+    assert [el.order for el in found] == list(range(1, len(found) + 1))
+    for scope in (root, *found):
+        assert root.below(scope, "*") == _walked(scope)
+        assert root.below(scope, "td") == [el for el in _walked(scope) if el.tag == "td"]
+
+
+def test_selectors_look_only_at_elements_of_their_tag(monkeypatch):
+    tested, matches = [], Step.matches
+    monkeypatch.setattr(Step, "matches", lambda step, el: tested.append(el.tag) or matches(step, el))
+    root = parse_html("<table>" + "<tr><td><b>1</b><td>2" * 50 + "</table><ul><li class='x'>3<li>4</ul>")
+    assert [el.text() for _, el in select_chain(root, [Step("ul"), Step("li", "class", "token", "x")])] == ["3"]
+    assert tested == ["ul", "li", "li"]
+
+
 def test_listing_rows_line_up(spark, sf001):
     rows = pg.listing_articles(spark, sf001)
     titles = pg.page_titles(spark, sf001)

company_facts: look up page elements by tag instead of walking each page

Symptom: reading company pages took most of the Python time of company_facts and financials_export.
Evidence: each of the six selectors walked the whole element tree of a page again, and each tree kept links to parents, so it was freed late.
Fix: a page keeps its elements in document order; a selector tests only those of its tag within its scope. Lines of the page are no longer counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1704 -> 1332 s, shuffle 0.51 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 102 -> 71 MB; at 6 GB of input CPU 8059 -> 6184 s, shuffle 2.85 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.22 GB, longest task 174 -> 101 s, peak JVM execution memory of a task 208 -> 168 MB; with hot keys, at 1 GB of input CPU 1736 -> 1461 s, shuffle 0.51 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 102 -> 71 MB.

@@ -49,14 +49,19 @@ P_SCOPE_BOUNDS = frozenset({"button", "table", "td", "th", "caption", "object",
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "order")
+    """An element of a page: the ``order``-th in document order, whose descendants end with the ``last``-th.
 
-    def __init__(self, tag: str, attrs: dict[str, str], parent: Element | None, order: int):
+    Elements don't refer to what stands above them, so a page's tree is freed as soon as it is dropped.
+    """
+
+    __slots__ = ("tag", "attrs", "children", "order", "last")
+
+    def __init__(self, tag: str, attrs: dict[str, str], order: int):
         self.tag = tag
         self.attrs = attrs
         self.children: list[Element | str] = []
-        self.parent = parent
         self.order = order
+        self.last = order
 
     def text(self) -> str:
         out: list[str] = []
@@ -72,30 +77,50 @@ class Element:
     def child_elements(self) -> list[Element]:
         return [c for c in self.children if isinstance(c, Element)]
 
-    def descendants(self):
-        stack = list(reversed(self.child_elements()))
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(reversed(node.child_elements()))
+
+class Document(Element):
+    """The root of a page, with all its elements in document order."""
+
+    __slots__ = ("elements",)
+
+    def __init__(self):
+        super().__init__("#document", {}, 0)
+        self.elements: list[Element] = []
+
+    def below(self, scope: Element, tag: str) -> list[Element]:
+        """Descendants of ``scope`` with a tag (``*`` is any), in document order."""
+        found = self.elements[scope.order : scope.last]
+        return found if tag == "*" else [el for el in found if el.tag == tag]
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None, 0)
-        self.stack = [self.root]
-        self.count = 0
+        self.root = Document()
+        self.stack: list[Element] = [self.root]
+
+    def _close_from(self, i: int) -> None:
+        """Close the open elements from the ``i``-th on; what comes later is not below them."""
+        for el in self.stack[i:]:
+            el.last = len(self.root.elements)
+        del self.stack[i:]
+
+    def close(self):
+        super().close()
+        self._close_from(0)
 
     def _close_until(self, tags: set[str], bounds: set[str]) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[i].tag
             if tag in tags:
-                del self.stack[i:]
+                self._close_from(i)
                 return
             if tag in bounds:
                 return
 
+    def updatepos(self, i, j):
+        return j  # line numbers aren't used, so lines aren't counted
+
     def parse_marked_section(self, i, report=1):
         try:
             return super().parse_marked_section(i, report)
@@ -108,8 +133,8 @@ class _TreeBuilder(HTMLParser):
         rule = CLOSES_SIBLING.get(tag)
         if rule:
             self._close_until(*rule)
-        self.count += 1
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1], self.count)
+        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, len(self.root.elements) + 1)
+        self.root.elements.append(el)
         self.stack[-1].children.append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
@@ -117,19 +142,19 @@ class _TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID_TAGS and self.stack[-1].tag == tag:
-            self.stack.pop()
+            self._close_from(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                del self.stack[i:]
+                self._close_from(i)
                 return
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
 
-def parse_html(html: str) -> Element:
+def parse_html(html: str) -> Document:
     """Element tree of an HTML document."""
     builder = _TreeBuilder()
     builder.feed(html)
@@ -170,7 +195,7 @@ class Step:
         raise ValueError(f"unknown selector op {self.op!r}")
 
 
-def select_chain(root: Element, chain: list[Step]) -> list[tuple[list[int], Element]]:
+def select_chain(root: Document, chain: list[Step]) -> list[tuple[list[int], Element]]:
     """Matches of the last step with, for each step, the index of the enclosing match.
 
     Each step's matches are distinct elements in document order; a match's index at an
@@ -180,7 +205,7 @@ def select_chain(root: Element, chain: list[Step]) -> list[tuple[list[int], Elem
     for step in chain:
         found: dict[int, tuple[list[int], Element]] = {}
         for path, scope in scopes:
-            for el in scope.descendants():
+            for el in root.below(scope, step.tag):
                 if step.matches(el):
                     if el.order not in found:
                         found[el.order] = (path, el)
