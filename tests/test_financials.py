@@ -149,6 +149,40 @@ def test_many_small_files_are_written_by_several_tasks(spark, scratch):
     assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 3
 
 
+def _statement_pages(spark):
+    """Made-up statement pages, the first of them landed twice and with an item that comes twice."""
+    page = (
+        '<div class="financials"><table><thead><tr>\nItem\n\nAll\n\n2023\n2024\n</tr></thead><tbody>'
+        "<tr>\nSales\n\nAll\n\n1\n2\n</tr><tr>\nCosts\n\nAll\n\n3\n4\n</tr><tr>\n{}\n\nAll\n\n5\n6\n</tr></tbody></table></div>"
+    )
+    rows = [(1, "A", page.format("Sales")), (1, "A", page.format("Sales")), (2, "B", page.format("Tax")), (3, "C", "<p>wait</p>"), (4, "D", None)]
+    pages = spark.createDataFrame(rows, "page_id long, ticker string, html string")
+    return pages.selectExpr("page_id", "ticker", "'fin_is' AS dataset", "page_id AS fetched_at", "200 AS status", "html")
+
+
+def test_grid_takes_one_shuffle_and_counts_a_repeated_page_once(spark):
+    grids = fn.statement_grid_for(fn.materialize(fn.c.extract_pages(_statement_pages(spark))))
+    assert grids._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = sorted((r.page_id, r.ticker, r.item, r.period, r.value) for r in grids.collect())
+    assert got == [
+        (1, "A", "Costs", "2023", "3"), (1, "A", "Costs", "2024", "4"), (1, "A", "Sales", "2023", "5"), (1, "A", "Sales", "2024", "6"),
+        (2, "B", "Costs", "2023", "3"), (2, "B", "Costs", "2024", "4"), (2, "B", "Sales", "2023", "1"), (2, "B", "Sales", "2024", "2"),
+        (2, "B", "Tax", "2023", "5"), (2, "B", "Tax", "2024", "6"),
+    ]
+
+
+def test_export_builds_grids_once(spark, scratch, monkeypatch):
+    built, grid = [], fn.grid
+    monkeypatch.setattr(fn, "grid", lambda cells: built.append(cells) or grid(cells))
+    pages = _statement_pages(spark)
+    requests = pages.select("ticker", "dataset", F.col("dataset").alias("page_dataset")).distinct()
+    status = {r.ticker: (r.records, r.status, r.reason) for r in fn.export_json(requests, pages, scratch).collect()}
+    assert status == {"A": (2, "ok", None), "B": (2, "ok", None), "C": (0, "rejected", "no_data"), "D": (0, "rejected", "no_data")}
+    assert len(built) == 1
+    assert fn.read_statement_export(spark, f"{scratch}/statements").count() == 10
+    assert len(glob.glob(f"{scratch}/statements/dataset=*/ticker=*/part-*.json")) == 2
+
+
 def test_watchlist_and_requests_match_reference_sql(spark, data):
     from tests.helpers import assert_same, duck
     from wirelake.plans.sql import reference_sql

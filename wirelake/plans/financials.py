financials_export: build each statement grid once, with one shuffle

Symptom: financials_export shuffled 43 MB for 1.5 MB of compressed pages.
Evidence: every grid was built twice, for the status and for the files. Each time its cells were shuffled once for the last values and again for the grid, then a third time to be written.
Fix: statement rows are brought together by page before they are unpivoted, which serves both steps; the grids are stored once and reused. Files are dealt out by page, before the join with the status, so the join needs no shuffle of its own for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1604 -> 1162 s, shuffle 0.50 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 102 -> 71 MB; at 6 GB of input CPU 7357 -> 5957 s, shuffle 2.79 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.45 GB, longest task 174 -> 93 s, peak JVM execution memory of a task 208 -> 168 MB; with hot keys, at 1 GB of input CPU 1465 -> 1128 s, shuffle 0.50 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 102 -> 71 MB.

@@ -78,15 +78,21 @@ def chosen_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def statement_grid_for(pages: DataFrame) -> DataFrame:
-    return grid(last_values(c.statement_long(c.statement_rows(pages))))
+    """The full grid of each statement page.
+
+    Rows are brought together by page before they are unpivoted, so one shuffle of the few wide rows
+    serves both the last values and the grid.
+    """
+    return grid(last_values(c.statement_long(c.statement_rows(pages).repartition("page_id"))))
 
 
-def export_status(chosen: DataFrame, extracted: DataFrame) -> DataFrame:
+def export_status(chosen: DataFrame, extracted: DataFrame, grids: DataFrame) -> DataFrame:
     """Per request: number of records its dataset yields, and ok/rejected with a reason.
 
-    ``chosen`` is :func:`chosen_pages`; ``extracted`` the chosen pages' extraction.
+    ``chosen`` is :func:`chosen_pages`; ``extracted`` the chosen pages' extraction and ``grids`` their
+    statement grids.
     """
-    periods = statement_grid_for(extracted).groupBy("page_id").agg(F.countDistinct("period").alias("n_stmt"))
+    periods = grids.groupBy("page_id").agg(F.countDistinct("period").alias("n_stmt"))
     comps = c.competitors(extracted).groupBy("page_id").agg(F.count("*").alias("n_comps"))
     keys = c.key_values(extracted).groupBy("page_id").agg(F.lit(1).cast("bigint").alias("n_keys"))
     joined = chosen.join(periods, "page_id", "left").join(comps, "page_id", "left").join(keys, "page_id", "left")
@@ -111,33 +117,32 @@ def export_json(
 
     Statement grids go under ``root/statements``, competitor rows under ``root/comps`` and
     key-data pairs under ``root/key_data``, each partitioned by dataset and ticker. Written
-    partitions are replaced; others are left alone. The chosen pages are parsed once and the
-    extraction is written once to the shared folder, so the status and all three exports
-    reuse it. Returns the per-request status.
+    partitions are replaced; others are left alone. The chosen pages are parsed once and their
+    grids are built once. Both are written to the shared folder, so the status and all three
+    exports reuse them. Returns the per-request status.
     """
     chosen = chosen_pages(requests, pages.select("page_id", "ticker", "dataset", "fetched_at"))
     ids = chosen.select("page_id").where(F.col("page_id").isNotNull()).distinct()
     extracted = materialize(c.extract_pages(pages.join(ids, "page_id", "left_semi")), "company-pages")
-    status = materialize(export_status(chosen, extracted), "export-status")
+    grids = materialize(statement_grid_for(extracted), "statement-grids")
+    status = materialize(export_status(chosen, extracted, grids), "export-status")
     ok = status.where(F.col("status") == "ok").select("ticker", "dataset", "page_id")
     writes = {
-        "statements": statement_grid_for(extracted).drop("ticker", "dataset").join(
-            ok.where(F.col("dataset").startswith("fin_")), "page_id"
-        ).select("item", "period", "value", "dataset", "ticker"),
-        "comps": c.competitors(extracted).drop("ticker").join(ok.where(F.col("dataset") == "comps"), "page_id").select(
-            "pos", "name", "chg", "market_cap", "dataset", "ticker"
-        ),
-        "key_data": c.key_values(extracted).drop("ticker").join(ok.where(F.col("dataset") == "key_data"), "page_id").select(
-            "pos", "label", "value", "dataset", "ticker"
-        ),
+        "statements": (grids, F.col("dataset").startswith("fin_"), ["item", "period", "value"]),
+        "comps": (c.competitors(extracted), F.col("dataset") == "comps", ["pos", "name", "chg", "market_cap"]),
+        "key_data": (c.key_values(extracted), F.col("dataset") == "key_data", ["pos", "label", "value"]),
     }
     tasks = ok.count() // FILES_PER_TASK + 1
-    for name, df in writes.items():
-        # Each (dataset, ticker) folder holds one chosen page's rows, so hashing on the
-        # partition columns keeps tasks small and writes one file per folder rather than one
-        # per task and folder. With a number given, Spark doesn't merge them into a few tasks by size.
+    for name, (records, exported, fields) in writes.items():
+        # Each (dataset, ticker) folder holds one chosen page's rows, so hashing on the page
+        # keeps tasks small and writes one file per folder rather than one per task and folder.
+        # It also serves the join, whichever way Spark joins. With a number given, Spark doesn't
+        # merge them into a few tasks by size.
         (
-            df.repartition(tasks, "dataset", "ticker")
+            records.select("page_id", *fields)
+            .repartition(tasks, "page_id")
+            .join(ok.where(exported), "page_id")
+            .select(*fields, "dataset", "ticker")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("ignoreNullFields", "false")
