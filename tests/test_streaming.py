@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -92,6 +94,22 @@ def test_air_stream_reads_a_folder_of_files(spark, sf001, scratch):
     assert rows_of(got) == rows_of(want)
 
 
+def test_air_stream_adds_one_file_to_each_date(spark, sf001, scratch):
+    replies = spark.read.parquet(f"{sf001}/air_replies.parquet")
+    # A made-up reply: one of the readings again, without its times, so that its date is null.
+    undated = replies.where(F.col("body").contains('"aqius"')).limit(1).withColumns(
+        {"request_id": F.col("request_id") + 1_000_000, "body": F.regexp_replace("body", '"ts"', '"at"')}
+    )
+    replies.unionByName(undated).repartition(6).write.parquet(f"{scratch}/air_replies.parquet")
+    sj.air_stream(sj.landed_stream(spark, f"{scratch}/air_replies.parquet"), f"{scratch}/out").awaitTermination()
+    want = air.air_quality_flat(spark, scratch)
+    stored = spark.read.schema(want.schema).parquet(f"{scratch}/out/readings").select(*want.columns)
+    assert rows_of(stored) == rows_of(want)
+    assert stored.where("pollution_date IS NULL").count() > 0
+    dates = [os.path.dirname(f) for f in glob.glob(f"{scratch}/out/readings/pollution_date=*/*.parquet")]
+    assert len(dates) == len(set(dates)) > 1
+
+
 def test_feed_stream_reads_a_folder_of_files(spark, sf001, scratch):
     got = sj.feed_kv_stream_query(spark, _landed_in_parts(spark, sf001, "feed_replies", scratch))
     assert rows_of(got) == rows_of(fd.kv_write(spark, sf001))

air_quality_stream: add one file per date and micro-batch

Symptom: air_quality_stream took 2,261 CPU seconds per GB, nearly all of it to write and read back small files.
Evidence: each of the 12 tasks wrote a file to nearly every date it held: some 3,200 files for 6,079 readings of 367 dates.
Fix: readings are brought together by date before they are appended. Spark merges small dates into tasks by size and splits a date that is too large for one.
Effect: at 1 GB of input CPU 1478 -> 275 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.02 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2213 -> 332 s, shuffle 0.06 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.08 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 34 -> 36 MB; with hot keys, at 1 GB of input CPU 1391 -> 289 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.02 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -108,7 +108,8 @@ def air_stream(stream: DataFrame, root: str, available_now: bool = True) -> Stre
                 new = rows.join(stored, cond, "left_anti")
             else:
                 new = rows
-            new.write.mode("append").partitionBy("pollution_date").parquet(table)
+            # Brought together by date, a micro-batch adds one file to a date rather than one per task. A date too large for a task is split.
+            new.hint("rebalance", "pollution_date").write.mode("append").partitionBy("pollution_date").parquet(table)
         finally:
             rows.unpersist()
 
