@@ -149,6 +149,21 @@ def test_many_small_files_are_written_by_several_tasks(spark, scratch):
     assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 3
 
 
+def test_tasks_follow_the_number_of_files(spark, scratch):
+    # Made up: 200 companies with one line of key data, eight of which have a competitor.
+    line = '<ul><li class="kv__item"><small class="label">Open</small><span class="primary">1</span></li></ul>'
+    rival = '<div class="Competitors"><table><tbody><tr>\nRival\n2%\n$3B\n</tr></tbody></table></div>'
+    pages = spark.range(200).selectExpr("id AS page_id", "concat('T', id) AS ticker", "'overview' AS dataset", "id AS fetched_at", "200 AS status")
+    pages = pages.withColumn("html", F.when(F.col("page_id") < 8, line + rival).otherwise(line))
+    requests = pages.selectExpr("ticker", "explode(array('key_data', 'comps')) AS dataset", "'overview' AS page_dataset")
+    fn.export_json(requests, pages, scratch)
+    files = glob.glob(f"{scratch}/comps/dataset=comps/ticker=*/part-*.json")
+    assert len(files) == 8
+    assert len({re.search(r"part-(\d+)", f)[1] for f in files}) == 1
+    assert fn.read_records(spark, f"{scratch}/key_data", fn.KEY_DATA_SCHEMA).rdd.getNumPartitions() == 5
+    assert fn.read_facts(spark, scratch).count() == 200 + 2 * 8
+
+
 def _statement_pages(spark):
     """Made-up statement pages, the first of them landed twice and with an item that comes twice."""
     page = (

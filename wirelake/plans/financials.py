company_facts: let the number of small files decide the number of tasks

Symptom: company_facts spent much of its JVM time on starting tasks rather than on their few rows.
Evidence: reading the exported JSON back took 663 tasks of about four tiny files each, and each kind of export was written by 71 tasks, also those with some 450 files.
Fix: a task now reads about 50 of the files, as many as one writes, and each kind of export gets tasks by its own number of files. Both still grow with the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1704 -> 1332 s, shuffle 0.51 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 102 -> 71 MB; at 6 GB of input CPU 8059 -> 6184 s, shuffle 2.85 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.22 GB, longest task 174 -> 101 s, peak JVM execution memory of a task 208 -> 168 MB; with hot keys, at 1 GB of input CPU 1736 -> 1461 s, shuffle 0.51 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 102 -> 71 MB.

@@ -18,7 +18,7 @@ from wirelake.sources.replies import read_table
 WATCHLIST = "watchlist"
 PAGES = "company_pages"
 
-#: JSON files that one task writes. They are small, so creating them takes most of the time, not their bytes.
+#: JSON files that one task writes or reads. They are small, so creating them takes most of the time, not their bytes.
 FILES_PER_TASK = 50
 
 EXPORT_SCHEMA = "item STRING, period STRING, value STRING, dataset STRING, ticker STRING"
@@ -132,16 +132,16 @@ def export_json(
         "comps": (c.competitors(extracted), F.col("dataset") == "comps", ["pos", "name", "chg", "market_cap"]),
         "key_data": (c.key_values(extracted), F.col("dataset") == "key_data", ["pos", "label", "value"]),
     }
-    tasks = ok.count() // FILES_PER_TASK + 1
     for name, (records, exported, fields) in writes.items():
+        files = ok.where(exported)
         # Each (dataset, ticker) folder holds one chosen page's rows, so hashing on the page
         # keeps tasks small and writes one file per folder rather than one per task and folder.
         # It also serves the join, whichever way Spark joins. With a number given, Spark doesn't
         # merge them into a few tasks by size.
         (
             records.select("page_id", *fields)
-            .repartition(tasks, "page_id")
-            .join(ok.where(exported), "page_id")
+            .repartition(files.count() // FILES_PER_TASK + 1, "page_id")
+            .join(files, "page_id")
             .select(*fields, "dataset", "ticker")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -153,12 +153,18 @@ def export_json(
     return status
 
 
+def read_records(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """JSON records exported by :func:`export_json`, with many of their small files to a task."""
+    records = spark.read.schema(schema).json(folder)
+    return records.coalesce(len(records._jdf.inputFiles()) // FILES_PER_TASK + 1)
+
+
 def read_statement_export(spark: SparkSession, folder: str) -> DataFrame:
     """Statement records exported by :func:`export_json`, typed by a declared schema.
 
     ``dataset`` and ``ticker`` come from the partition folders.
     """
-    return spark.read.schema(EXPORT_SCHEMA).json(folder).select("ticker", "dataset", "item", "period", "value")
+    return read_records(spark, folder, EXPORT_SCHEMA).select("ticker", "dataset", "item", "period", "value")
 
 
 def read_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +177,7 @@ def read_facts(spark: SparkSession, root: str) -> DataFrame:
     statements = read_statement_export(spark, f"{root}/statements").select(
         "ticker", "dataset", F.col("period").alias("record"), F.col("item").alias("field"), "value"
     )
-    comps = spark.read.schema(COMPETITOR_SCHEMA).json(f"{root}/comps").select(
+    comps = read_records(spark, f"{root}/comps", COMPETITOR_SCHEMA).select(
         "ticker",
         "dataset",
         "pos",
@@ -180,7 +186,7 @@ def read_facts(spark: SparkSession, root: str) -> DataFrame:
             "field", "value"
         ),
     )
-    labels = spark.read.schema(KEY_DATA_SCHEMA).json(f"{root}/key_data").where(F.col("label").isNotNull()).select(
+    labels = read_records(spark, f"{root}/key_data", KEY_DATA_SCHEMA).where(F.col("label").isNotNull()).select(
         "ticker", "dataset", "pos", F.upper("ticker").alias("record"), F.col("label").alias("field"), "value"
     )
     return statements.unionByName(comps.unionByName(labels).groupBy(*key).agg(F.max_by("value", "pos").alias("value")))
